@@ -194,8 +194,8 @@ def customer_profile(
         "customer_id", "recency_days", "total_orders", "total_revenue", "avg_order_value",
         "max_order_value", "orders_last_90d", "orders_last_30d", "revenue_last_90d",
         "revenue_last_30d", "first_order_date", "last_order_date", "discount_ratio", "return_rate",
-        "returned_orders", "promo_orders", "weekend_order_ratio", "distinct_categories_purchased",
-        "preferred_channel", "preferred_payment_method",
+        "returned_orders", "promo_orders", "weekend_order_ratio", "preferred_channel",
+        "preferred_payment_method",
     )
     s = session_summary.select(
         "customer_id", "total_sessions", "sessions_last_30d", "sessions_last_7d",
@@ -251,6 +251,9 @@ def customer_profile(
         "high_risk_device_flag", "multiple_cards_flag", "geo_velocity_flag", "rapid_txn_flag",
         "has_chargeback_flag", "high_failure_rate_flag", "high_night_activity_flag",
     }
+    # Purchased categories per customer are the rows of its affinity, so the
+    # count is taken from the diversity summary instead of a second pass over lines.
+    joined = joined.withColumn("distinct_categories_purchased", F.col("distinct_categories_browsed"))
     cols = []
     for name in joined.columns:
         if name in zero:

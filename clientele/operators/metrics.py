@@ -328,18 +328,17 @@ def kpi_breakdowns(profile: DataFrame) -> DataFrame:
     grouped = profile.groupingSets([[d] for d in dims], *dims).agg(
         *aggs, *[F.grouping(d).alias(f"_g_{d}") for d in dims]
     )
-    parts = []
-    for name, (dim, _, _, _) in KPI_BREAKDOWNS.items():
-        parts.append(
-            grouped.where((c(f"_g_{dim}") == 0) & (c(f"_{name}_n") > 0)).select(
-                F.lit(name).alias("breakdown"),
-                F.coalesce(c(dim).cast("string"), F.lit("None")).alias("label"),
-                F.coalesce(c(f"_{name}_v").cast("double"), F.lit(0.0)).alias("value"),
-            )
+    entries = [
+        F.struct(
+            F.lit(name).alias("breakdown"),
+            (c(f"_g_{dim}") == 0).alias("_mine"),
+            c(f"_{name}_n").alias("_n"),
+            F.coalesce(c(dim).cast("string"), F.lit("None")).alias("label"),
+            F.coalesce(c(f"_{name}_v").cast("double"), F.lit(0.0)).alias("value"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        for name, (dim, _, _, _) in KPI_BREAKDOWNS.items()
+    ]
+    out = grouped.select(F.inline(F.array(*entries))).where(c("_mine") & (c("_n") > 0))
     order = F.create_map(
         *[x for name, (_, _, _, o) in KPI_BREAKDOWNS.items() for x in (F.lit(name), F.lit(o))]
     )[c("breakdown")]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from clientele.config import DEFAULT_AS_OF, Clock
 from clientele.functions.columns import as_money, ntz, round_half_away
-from clientele.operators.aggregates import weighted_mode
+from clientele.operators.aggregates import weighted_modes
 
 
 def valid_orders(orders: DataFrame) -> DataFrame:
@@ -93,11 +93,11 @@ def order_summary(orders: DataFrame, items: DataFrame, as_of: datetime = DEFAULT
         F.sum(F.when(F.col("order_day_of_week").isin(0, 6), w).otherwise(0)).alias("weekend_orders"),
     )
     joined = F.col("joined_rows").cast("double")
-    channel = weighted_mode(rows, ["customer_id"], "channel", "w", "preferred_channel")
-    method = weighted_mode(rows, ["customer_id"], "payment_method", "w", "preferred_payment_method")
+    modes = weighted_modes(
+        rows, "customer_id", {"channel": "preferred_channel", "payment_method": "preferred_payment_method"}, "w"
+    )
     return (
-        summary.join(channel, "customer_id", "left")
-        .join(method, "customer_id", "left")
+        summary.join(modes, "customer_id", "left")
         .select(
             "customer_id",
             "total_orders",

@@ -53,6 +53,7 @@ def payment_summary(txns: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFra
     30-day distinct cards, devices and countries, and the preferred method.
     """
     in30 = F.coalesce(F.col("transaction_date") >= _since(as_of, 30), F.lit(False))
+    in7 = F.coalesce(F.col("transaction_date") >= _since(as_of, 7), F.lit(False))
     total = F.count(F.lit(1))
     agg = txns.groupBy("customer_id").agg(
         total.alias("total_transactions"),
@@ -70,6 +71,8 @@ def payment_summary(txns: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFra
         F.count_distinct(F.when(in30, F.col("card_bin"))).alias("unique_cards_30d"),
         F.count_distinct(F.when(in30, F.col("device_id"))).alias("unique_devices_30d"),
         F.count_distinct(F.when(in30, F.col("geo_country"))).alias("unique_countries_30d"),
+        F.count_distinct(F.when(in7, F.col("geo_country"))).alias("unique_countries_7d"),
+        F.count_distinct(F.when(in7, F.col("geo_city_key"))).alias("unique_cities_7d"),
         F.max("transaction_date").alias("last_transaction_date"),
         mode_of("payment_method").alias("preferred_payment_method"),
     )
@@ -83,18 +86,38 @@ def payment_summary(txns: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFra
     )
 
 
-def device_sharing(txns: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Per device over 30 days: distinct customers and payments."""
+def customer_devices(txns: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every (customer, device) pair ever seen, with the pair's payments in the last 30 days."""
+    in30 = F.coalesce(F.col("transaction_date") >= _since(as_of, 30), F.lit(False))
+    return (
+        txns.where(F.col("device_id").isNotNull())
+        .groupBy("customer_id", "device_id")
+        .agg(F.count_if(in30).alias("txns_30d"))
+    )
+
+
+def device_sharing_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Per device over 30 days: distinct customers and payments, from :func:`customer_devices`.
+
+    Pairs are already one row per (customer, device), so the distinct count is
+    a plain count; a device shared by a third of all customers is combined
+    map-side like any other key.
+    """
     return (
-        txns.where(F.col("device_id").isNotNull() & (F.col("transaction_date") >= _since(as_of, 30)))
+        pairs.where(F.col("txns_30d") > 0)
         .groupBy("device_id")
         .agg(
-            F.count_distinct("customer_id").alias("customers_per_device"),
-            F.count(F.lit(1)).alias("txns_per_device"),
+            F.count(F.lit(1)).alias("customers_per_device"),
+            F.sum("txns_30d").cast("bigint").alias("txns_per_device"),
         )
     )
 
 
+def device_sharing(txns: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per device over 30 days: distinct customers and payments."""
+    return device_sharing_from_pairs(customer_devices(txns, as_of))
+
+
 def rapid_repeat_counts(txns: DataFrame, gap_seconds: int = RAPID_REPEAT_SECONDS) -> DataFrame:
     """Per customer, payments fewer than ``gap_seconds`` second boundaries after the previous one.
 
@@ -143,20 +166,29 @@ def geo_velocity(txns: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def max_device_sharing(txns: DataFrame, sharing: DataFrame) -> DataFrame:
-    """Per customer, the highest 30-day sharing count over every device they ever used."""
-    devices = txns.where(F.col("device_id").isNotNull()).select("customer_id", "device_id").distinct()
+def max_device_sharing(pairs: DataFrame, sharing: DataFrame) -> DataFrame:
+    """Per customer, the highest 30-day sharing count over every device they ever used.
+
+    Devices used only before the 30 days still count: the customer inherits the
+    device's current sharing level.
+    """
     return (
-        devices.join(sharing.select("device_id", "customers_per_device"), "device_id")
+        pairs.join(sharing.select("device_id", "customers_per_device"), "device_id")
         .groupBy("customer_id")
         .agg(F.max("customers_per_device").alias("max_customers_per_device"))
     )
 
 
 def fraud_signals(txns: DataFrame, summary: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Seven strict fraud flags per customer of ``summary`` and the measures behind them."""
+    """Seven strict fraud flags per customer of ``summary`` and the measures behind them.
+
+    ``summary`` is :func:`payment_summary`, which already carries the 7-day
+    country and city counts; device sharing comes from one (customer, device)
+    aggregate reused for both the per-device and the per-customer side.
+    """
     t = FRAUD_THRESHOLDS
-    sharing = device_sharing(txns, as_of)
+    pairs = customer_devices(txns, as_of)
+    sharing = device_sharing_from_pairs(pairs)
     joined = (
         summary.select(
             "customer_id",
@@ -164,10 +196,11 @@ def fraud_signals(txns: DataFrame, summary: DataFrame, as_of: datetime = DEFAULT
             "chargeback_count",
             "unique_cards_30d",
             "night_activity_ratio",
+            "unique_countries_7d",
+            "unique_cities_7d",
         )
-        .join(max_device_sharing(txns, sharing), "customer_id", "left")
+        .join(max_device_sharing(pairs, sharing), "customer_id", "left")
         .join(rapid_repeats(txns, as_of), "customer_id", "left")
-        .join(geo_velocity(txns, as_of), "customer_id", "left")
     )
     dev = F.coalesce(F.col("max_customers_per_device"), F.lit(1)).cast("bigint")
     rapid = F.coalesce(F.col("rapid_repeat_txn_count"), F.lit(0)).cast("bigint")

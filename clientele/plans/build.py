@@ -47,10 +47,33 @@ from clientele.sources.raw import RAW_TABLES, RawTables
 class CustomerBuild:
     """Every table of a build, derived lazily from the raw feeds under ``raw_dir``."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str, as_of: datetime | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_dir: str,
+        as_of: datetime | None = None,
+        stage_dir: str | None = None,
+        stage: frozenset[str] | None = None,
+    ):
         self.spark = spark
         self.raw = RawTables(spark, raw_dir)
         self.clock: Clock = clock_for(spark, as_of)
+        self.stage_dir = stage_dir.rstrip("/") if stage_dir else None
+        self.stage = stage
+
+    def staged(self, name: str, df: DataFrame) -> DataFrame:
+        """With a staging folder, write ``df`` there once and read it back.
+
+        Used for tables that several outputs read: the cleaned feeds and the
+        profile. Each is then computed (and shuffled) once, later plans start
+        from a pruned Parquet scan, and a lost executor recomputes from the
+        staged files rather than from the raw feeds.
+        """
+        if self.stage_dir is None or (self.stage is not None and name not in self.stage):
+            return df
+        path = f"{self.stage_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @property
     def as_of(self) -> datetime:
@@ -62,31 +85,31 @@ class CustomerBuild:
     # Cleaned views
     @cached_property
     def customers(self) -> DataFrame:
-        return cleaning.clean_customers(self.raw.customers, self.as_of)
+        return self.staged("stg_customers", cleaning.clean_customers(self.raw.customers, self.as_of))
 
     @cached_property
     def orders(self) -> DataFrame:
-        return cleaning.clean_orders(self.raw.orders)
+        return self.staged("stg_orders", cleaning.clean_orders(self.raw.orders))
 
     @cached_property
     def order_items(self) -> DataFrame:
-        return cleaning.clean_order_items(self.raw.order_items)
+        return self.staged("stg_order_items", cleaning.clean_order_items(self.raw.order_items))
 
     @cached_property
     def products(self) -> DataFrame:
-        return cleaning.clean_products(self.raw.products)
+        return self.staged("stg_products", cleaning.clean_products(self.raw.products))
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return cleaning.clean_transactions(self.raw.transactions)
+        return self.staged("stg_transactions", cleaning.clean_transactions(self.raw.transactions))
 
     @cached_property
     def events(self) -> DataFrame:
-        return cleaning.clean_events(self.raw.clickstream)
+        return self.staged("stg_events", cleaning.clean_events(self.raw.clickstream))
 
     @cached_property
     def campaigns(self) -> DataFrame:
-        return cleaning.clean_campaigns(self.raw.campaigns)
+        return self.staged("stg_campaigns", cleaning.clean_campaigns(self.raw.campaigns))
 
     def cleaned(self) -> dict[str, DataFrame]:
         return {
@@ -123,10 +146,16 @@ class CustomerBuild:
 
     @cached_property
     def order_summary(self) -> DataFrame:
+        """Order summary with purchased-category counts (for the order summary job)."""
         return orders.order_summary_with_categories(
             self.orders, self.order_items, self.category_purchases, self.as_of
         )
 
+    @cached_property
+    def order_measures(self) -> DataFrame:
+        """Order summary without the category count, which the profile takes from affinity."""
+        return orders.order_summary(self.orders, self.order_items, self.as_of)
+
     @cached_property
     def category_browsing(self) -> DataFrame:
         return affinity.category_browsing(self.events)
@@ -172,9 +201,9 @@ class CustomerBuild:
     # Profile, features, metrics
     @cached_property
     def profile(self) -> DataFrame:
-        return marts.customer_profile(
+        return self.staged("fct_customer_value", marts.customer_profile(
             self.dimension,
-            self.order_summary,
+            self.order_measures,
             self.session_summary,
             self.top_categories,
             self.category_diversity,
@@ -182,15 +211,19 @@ class CustomerBuild:
             self.payment_summary,
             self.fraud_risk,
             self.as_of,
-        )
+        ))
 
     @cached_property
     def segmentation_features(self) -> DataFrame:
-        return features.segmentation_features(self.profile, self.as_of)
+        return self.staged(
+            "feat_customer_segmentation", features.segmentation_features(self.profile, self.as_of)
+        )
 
     @cached_property
     def fraud_features(self) -> DataFrame:
-        return features.fraud_features(self.profile, self.fraud_signals, self.as_of)
+        return self.staged(
+            "feat_fraud_behavior", features.fraud_features(self.profile, self.fraud_signals, self.as_of)
+        )
 
     @cached_property
     def personalization_features(self) -> DataFrame:
@@ -277,14 +310,15 @@ def daily_build(
     )
     from clientele.sources.tables import append_table, write_table
 
-    b = CustomerBuild(spark, raw_dir, as_of)
     out = out_dir.rstrip("/")
+    b = CustomerBuild(spark, raw_dir, as_of, stage_dir=f"{out}/staging")
     write_table(b.dimension, f"{out}/dim_customers")
     write_table(b.order_facts, f"{out}/fct_orders")
     write_table(b.payment_facts, f"{out}/fct_transactions")
     write_table(b.campaign_facts, f"{out}/fct_campaigns")
     write_table(b.profile, f"{out}/fct_customer_value")
     profile = spark.read.parquet(f"{out}/fct_customer_value")
+    b.__dict__["profile"] = profile
 
     refresh_feature_table(
         spark, f"{out}/feat_customer_segmentation",

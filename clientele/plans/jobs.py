@@ -37,9 +37,26 @@ from clientele.sources.tables import append_table, write_table
 
 
 def _build(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> CustomerBuild:
+    """A build whose every table is derived lazily in one plan (single-output jobs)."""
     return CustomerBuild(spark, data_dir, as_of)
 
 
+#: Tables staged by jobs that read them from several actions or plan branches.
+CLEANED = frozenset(
+    {"stg_customers", "stg_orders", "stg_order_items", "stg_products", "stg_transactions", "stg_events",
+     "stg_campaigns"}
+)
+PROFILE = frozenset({"fct_customer_value"})
+FEATURES = frozenset({"feat_customer_segmentation", "feat_fraud_behavior"})
+
+
+def _staged(
+    spark: SparkSession, data_dir: str, stage: frozenset[str], as_of: datetime | None = None
+) -> CustomerBuild:
+    """A build that writes the named tables once under the checkpoint folder and reads them back."""
+    return CustomerBuild(spark, data_dir, as_of, stage_dir=scratch_path(spark, "staging"), stage=stage)
+
+
 # Cleaned views
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,21 +372,19 @@ def feature_norm_bounds_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _build(spark, data_dir)
+    b = _staged(spark, data_dir, FEATURES)
     return ml.segment_customers(b.segmentation_features, segments.segment_catalog(spark)).select(
         "customer_id", "cluster_id", "segment_name"
     )
 
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ml.isolation_forest_scores(_build(spark, data_dir).fraud_features, features.FRAUD_NORMS)
+    return ml.isolation_forest_scores(_staged(spark, data_dir, FEATURES).fraud_features, features.FRAUD_NORMS)
 
 
 def _refresh(spark: SparkSession, data_dir: str, name: str, make, active_only: bool = False) -> DataFrame:
-    b = _build(spark, data_dir)
-    profile_path = scratch_path(spark, "fct_customer_value")
-    write_table(b.profile, profile_path)
-    profile = spark.read.parquet(profile_path)
+    b = _staged(spark, data_dir, PROFILE)
+    profile = b.profile
     return refresh_feature_table(
         spark, scratch_path(spark, name), lambda newer: make(b, newer, profile), profile,
         active_only=active_only,
@@ -454,7 +469,7 @@ def kpi_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_export(spark: SparkSession, data_dir: str) -> DataFrame:
     from clientele.sources.export import export_kpis
 
-    b = _build(spark, data_dir)
+    b = _staged(spark, data_dir, PROFILE)
     return export_kpis(b.kpi_summary(), b.kpi_breakdowns(), scratch_path(spark, "kpi_export"), b.as_of)
 
 
@@ -483,7 +498,7 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _build(spark, data_dir).quality_report()
+    return _staged(spark, data_dir, CLEANED | PROFILE).quality_report()
 
 
 def dq_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
