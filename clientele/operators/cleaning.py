@@ -35,29 +35,31 @@ def zero_money() -> Column:
     return F.lit(0).cast("decimal(12,2)")
 
 
-def _tiebreak(df: DataFrame) -> Column:
-    """A deterministic order among deliveries loaded at the same instant."""
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+def delivery_order(df: DataFrame, order_col: str = "_loaded_at") -> list[Column]:
+    """Newest delivery first; ties broken deterministically.
 
-
-def dedup_latest(df: DataFrame, key: str, order_col: str = "_loaded_at") -> DataFrame:
-    """Keep the newest row per cleaned ``key``; rows with a null key are dropped.
-
-    Ties on ``order_col`` are broken by source file, then by a hash of the whole
-    row, so reruns and retried tasks keep the same row.
+    Deliveries loaded at the same instant are ordered by source file (latest
+    first), then by every remaining column in declared order, ascending with
+    nulls last, so a complete copy is preferred over one missing a field, and
+    reruns and retried tasks keep the same row.
     """
-    w = Window.partitionBy("_key").orderBy(
+    rest = [c for c in df.columns if c not in (order_col, "_source_file")]
+    return [
         F.col(order_col).desc_nulls_last(),
         F.col("_source_file").desc_nulls_last(),
-        F.col("_tiebreak").desc(),
-    )
+        *[F.col(c).asc_nulls_last() for c in rest],
+    ]
+
+
+def dedup_latest(df: DataFrame, key: str, order_col: str = "_loaded_at") -> DataFrame:
+    """Keep the newest row per cleaned ``key``; rows with a null key are dropped."""
+    w = Window.partitionBy("_key").orderBy(*delivery_order(df, order_col))
     return (
         df.withColumn("_key", clean_id(key))
         .where(F.col("_key").isNotNull())
-        .withColumn("_tiebreak", _tiebreak(df))
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") == 1)
-        .drop("_rn", "_tiebreak")
+        .drop("_rn")
     )
 
 

@@ -82,6 +82,11 @@ SNAPSHOT_COLUMNS = (
 )
 
 
+def column_names(name: str) -> list[str]:
+    """Declared column names of a raw feed, without load columns (no session needed)."""
+    return [part.strip().split(" ", 1)[0] for part in RAW_COLUMNS[name].split(", ")]
+
+
 def raw_schema(name: str) -> StructType:
     """The declared schema of a raw feed, load columns included."""
     return StructType.fromDDL(f"{RAW_COLUMNS[name]}, {LOAD_COLUMNS}")
