@@ -229,3 +229,48 @@ def quality_report(checks: list[tuple[str, str, str, DataFrame]]) -> DataFrame:
         F.when(~failed, "pass").otherwise(F.col("severity")).alias("status"),
         (failed & (F.col("severity") == "error")).alias("blocks_publication"),
     )
+
+
+def rule_counts(df: DataFrame, model: str, rules: list[tuple[str, str, Column]]) -> DataFrame:
+    """Failure counts of several row-level rules over one table in a single aggregate.
+
+    ``rules`` are (rule, severity, violation predicate); the one-row result is
+    unpivoted to one row per rule.
+    """
+    agg = df.agg(*[F.count_if(F.coalesce(pred, F.lit(False))).alias(f"_r{i}") for i, (_, _, pred) in enumerate(rules)])
+    return agg.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(rule).alias("rule"),
+                        F.lit(model).alias("model"),
+                        F.lit(severity).alias("severity"),
+                        F.col(f"_r{i}").alias("failures"),
+                    )
+                    for i, (rule, severity, _) in enumerate(rules)
+                ]
+            )
+        )
+    )
+
+
+def duplicate_count(df: DataFrame, key: str, model: str, severity: str = "error") -> DataFrame:
+    """Number of non-null key values occurring more than once, as one rule row."""
+    return check_unique(df.select(key), key).agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit(f"unique_{key}").alias("rule"), F.lit(model).alias("model"), F.lit(severity).alias("severity"),
+        "failures",
+    )
+
+
+def with_status(report: DataFrame) -> DataFrame:
+    """Add ``status`` (pass, warn or error) and ``blocks_publication`` to rule rows."""
+    failed = F.col("failures") > 0
+    return report.select(
+        "rule",
+        "model",
+        "severity",
+        F.col("failures").cast("bigint").alias("failures"),
+        F.when(~failed, "pass").otherwise(F.col("severity")).alias("status"),
+        (failed & (F.col("severity") == "error")).alias("blocks_publication"),
+    )

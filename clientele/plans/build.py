@@ -278,7 +278,64 @@ class CustomerBuild:
         return checks
 
     def quality_report(self) -> DataFrame:
-        return quality.quality_report(self.quality_checks())
+        """One row per declared rule with its failure count and status.
+
+        Row-level rules of a table share one aggregate pass over it; uniqueness
+        needs one grouping per key and relationships one anti join each.
+        """
+        from clientele.operators.orders import valid_orders
+
+        c = F.col
+        parts: list[DataFrame] = []
+        raw = self.raw_tables()
+        fresh = quality.source_freshness(raw, self.as_of)
+        for name, fields in quality.REQUIRED_FIELDS.items():
+            rules = [
+                (f"not_null_{f}", "warn" if (name, f) == ("raw_customers", "email") else "error", c(f).isNull())
+                for f in fields
+            ]
+            parts.append(quality.rule_counts(raw[name], name, rules))
+        parts.append(
+            quality.rule_counts(fresh, "sources", [
+                ("source_freshness_error", "error", c("status") == "error"),
+                ("source_freshness_warn", "warn", c("status") == "warn"),
+            ])
+        )
+        cleaned = self.cleaned()
+        keys = {
+            "customers": "customer_id", "orders": "order_id", "order_items": "order_item_id",
+            "products": "product_id", "transactions": "transaction_id", "events": "event_id",
+            "campaigns": "campaign_response_id",
+        }
+        for table, key in keys.items():
+            rules = [(f"not_null_{key}", "error", c(key).isNull())]
+            for col, (t, values, severity) in quality.ACCEPTED_VALUES.items():
+                if t == table:
+                    rules.append((f"accepted_values_{col}", severity, c(col).isNotNull() & ~c(col).isin(values)))
+            if table == "orders":
+                rules.append(("revenue_floor", "warn", ~c("is_cancelled_or_returned") & (c("net_revenue") < -500)))
+            parts.append(quality.rule_counts(cleaned[table], f"stg_{table}", rules))
+            parts.append(quality.duplicate_count(cleaned[table], key, f"stg_{table}"))
+        parts.append(quality.duplicate_count(self.dimension, "customer_sk", "dim_customers"))
+        parts.append(quality.duplicate_count(self.profile, "customer_id", "fct_customer_value"))
+        for model, child in (
+            ("stg_orders", self.orders), ("fct_transactions", self.transactions), ("fct_campaigns", self.campaigns),
+        ):
+            orphans = quality.check_relationship(child.select("customer_id"), "customer_id", self.customers, "customer_id")
+            parts.append(
+                orphans.agg(F.count(F.lit(1)).alias("failures")).select(
+                    F.lit("relationships_customer_id").alias("rule"), F.lit(model).alias("model"),
+                    F.lit("warn").alias("severity"), "failures",
+                )
+            )
+        bounds = [
+            (f"bounds_{n}", "error", (c(n) < 0) | (c(n) > 1)) for n in features.SEGMENTATION_NORMS
+        ]
+        parts.append(quality.rule_counts(self.segmentation_features, "feat_customer_segmentation", bounds))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return quality.with_status(out)
 
     def kpi_summary(self) -> DataFrame:
         return metrics.kpi_summary(self.profile)
@@ -341,7 +398,6 @@ def daily_build(
     write_table(metrics.metrics(profile), f"{out}/metrics")
     write_table(metrics.kpi_summary(profile), f"{out}/kpi_summary")
     write_table(metrics.kpi_breakdowns(profile), f"{out}/kpi_breakdowns")
-    report = quality.quality_report(b.quality_checks())
-    write_table(report, f"{out}/quality_report")
+    write_table(b.quality_report(), f"{out}/quality_report")
     append_table(audit_records(spark, b, f"{out}/pipeline_audit"), f"{out}/pipeline_audit")
     return spark.read.parquet(f"{out}/quality_report")

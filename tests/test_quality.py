@@ -42,3 +42,25 @@ def test_quality_report_status(spark):
     rep = {r.rule: (r.failures, r.status, r.blocks_publication) for r in quality.quality_report(
         [("r1", "m", "error", bad), ("r2", "m", "warn", bad), ("r3", "m", "error", ok)]).collect()}
     assert rep == {"r1": (1, "error", True), "r2": (1, "warn", False), "r3": (0, "pass", False)}
+
+
+def test_quality_report_agrees_with_the_individual_checks(spark, sf001):
+    from clientele.plans.build import CustomerBuild
+
+    b = CustomerBuild(spark, sf001)
+    report = {(r.rule, r.model): r for r in b.quality_report().collect()}
+    nulls = {(r.table_name, r.column_name): r.null_rows for r in quality.required_field_nulls(b.raw_tables()).collect()}
+    for (table, col), n in nulls.items():
+        assert report[(f"not_null_{col}", table)].failures == n
+    bad = {}
+    for r in quality.accepted_value_violations(b.cleaned()).collect():
+        bad[r.column_name] = bad.get(r.column_name, 0) + r.rows
+    for col, (table, _, severity) in quality.ACCEPTED_VALUES.items():
+        row = report[(f"accepted_values_{col}", f"stg_{table}")]
+        assert row.failures == bad.get(col, 0)
+        assert row.status == ("pass" if row.failures == 0 else severity)
+    assert report[("unique_order_id", "stg_orders")].failures == 0
+    orphans = quality.orphan_customers(b.customers, b.orders, b.transactions, b.campaigns)
+    n_orders = orphans.where("child_table = 'orders'").groupBy().sum("rows").first()[0] or 0
+    assert report[("relationships_customer_id", "stg_orders")].failures == n_orders
+    assert all(r.failures == 0 for (rule, _), r in report.items() if rule.startswith("bounds_"))
