@@ -138,6 +138,46 @@ def metrics_by_last_order_day(profile: DataFrame, spine: DataFrame | None = None
     )
 
 
+def metrics_by_time(
+    profile: DataFrame,
+    grain: str = "month",
+    spine: DataFrame | None = None,
+    time_col: str = "last_order_date",
+) -> DataFrame:
+    """Customers, revenue and mean value score by the ``grain`` period of ``time_col``.
+
+    ``grain`` is ``day``, ``week``, ``month``, ``quarter`` or ``year``. With a
+    calendar ``spine`` (column ``date_day``), every period between the first and
+    the last period present appears, empty ones with zero counts; customers
+    without a date keep their own null-period row.
+    """
+    if grain not in ("day", "week", "month", "quarter", "year"):
+        raise ValueError(f"unknown grain: {grain}")
+    period = F.to_date(F.date_trunc(grain, F.col(time_col)))
+    agg = profile.groupBy(period.alias("period_start")).agg(
+        F.count(F.lit(1)).alias("total_customers"),
+        as_money(F.sum("total_revenue")).alias("total_revenue"),
+        _mean("customer_value_score").alias("avg_customer_value_score"),
+    )
+    if spine is None:
+        return agg
+    bounds = agg.agg(F.min("period_start").alias("_lo"), F.max("period_start").alias("_hi"))
+    periods = (
+        spine.select(F.to_date(F.date_trunc(grain, F.col("date_day"))).alias("period_start"))
+        .distinct()
+        .crossJoin(F.broadcast(bounds))
+        .where(F.col("period_start").between(F.col("_lo"), F.col("_hi")))
+        .select("period_start")
+    )
+    filled = periods.join(agg, "period_start", "left").select(
+        "period_start",
+        F.coalesce("total_customers", F.lit(0)).cast("bigint").alias("total_customers"),
+        F.coalesce("total_revenue", F.lit(0)).cast("decimal(38,2)").alias("total_revenue"),
+        "avg_customer_value_score",
+    )
+    return filled.unionByName(agg.where(F.col("period_start").isNull()))
+
+
 def loyalty_tier_scorecard(profile: DataFrame) -> DataFrame:
     """Per tier: customers, mean value and churn scores, percent in fraud tier HIGH and revenue;
     rounded half away from zero to 2 places, best value score first."""

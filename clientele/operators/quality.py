@@ -274,3 +274,12 @@ def with_status(report: DataFrame) -> DataFrame:
         F.when(~failed, "pass").otherwise(F.col("severity")).alias("status"),
         (failed & (F.col("severity") == "error")).alias("blocks_publication"),
     )
+
+
+def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """One (table_name, row_count) row per table, sorted by name; every stored row counts."""
+    parts = [
+        tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name in sorted(tables)
+    ]
+    return _union(parts).orderBy("table_name")

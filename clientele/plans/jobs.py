@@ -130,16 +130,7 @@ def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
-    parts = [
-        raw.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name in RAW_TABLES
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("table_name")
+    return quality.table_row_counts({name: raw.table(name) for name in RAW_TABLES})
 
 
 # Orders and categories
@@ -449,6 +440,11 @@ def metrics_by_last_order_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metrics_by_last_order_day(_build(spark, data_dir).profile)
 
 
+def metrics_by_last_order_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cohorts by last order, every calendar month between the first and last present."""
+    return metrics.metrics_by_time(_build(spark, data_dir).profile, "month", segments.date_spine(spark))
+
+
 def semantic_view_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _build(spark, data_dir)
     return metrics.semantic_view_metrics(b.profile, b.dimension, ["loyalty_tier", "risk_tier"])

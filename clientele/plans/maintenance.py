@@ -111,3 +111,36 @@ def audit_records(spark: SparkSession, build, audit_path: str) -> DataFrame:
         F.lit(None).cast("string").alias("error_message"),
         as_of.alias("created_at"),
     )
+
+
+def audit_run(
+    spark: SparkSession,
+    audit_path: str,
+    layer: str,
+    step: str,
+    status: str,
+    rows_loaded: int = 0,
+    at: datetime | None = None,
+) -> DataFrame:
+    """Append one run record; start, end and creation time are all ``at`` (default now),
+    duration stays null. Returns the appended record."""
+    stamp = ntz(at) if at is not None else F.localtimestamp().cast("timestamp_ntz")
+    if path_exists(spark, audit_path):
+        prev = spark.read.parquet(audit_path).agg(F.coalesce(F.max("audit_id"), F.lit(0)).alias("_prev"))
+    else:
+        prev = spark.range(1).select(F.lit(0).cast("bigint").alias("_prev"))
+    record = prev.select(
+        (F.col("_prev") + 1).cast("bigint").alias("audit_id"),
+        F.lit(layer).alias("layer"),
+        F.lit(step).alias("step"),
+        F.lit(status).alias("status"),
+        F.lit(rows_loaded).cast("bigint").alias("rows_loaded"),
+        F.lit(None).cast("bigint").alias("rows_failed"),
+        stamp.alias("started_at"),
+        stamp.alias("completed_at"),
+        F.lit(None).cast("bigint").alias("duration_seconds"),
+        F.lit(None).cast("string").alias("error_message"),
+        stamp.alias("created_at"),
+    ).checkpoint()
+    record.write.mode("append").parquet(audit_path)
+    return record

@@ -58,6 +58,17 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.option("multiLine", True).schema(_as_strings(schema)).json(path)
 
 
+def with_load_metadata(df: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+    """Add ``_source_file`` (the file each row was read from) and ``_loaded_at``.
+
+    ``loaded_at`` defaults to the current time of the run.
+    """
+    stamp = ntz(loaded_at) if loaded_at is not None else F.localtimestamp()
+    return df.select(
+        "*", F.col("_metadata.file_path").alias("_source_file"), stamp.cast("timestamp_ntz").alias("_loaded_at")
+    )
+
+
 def typed_feed(df: DataFrame, schema: StructType, loaded_at: datetime) -> DataFrame:
     """Normalise, cast and stamp a string-typed landing read; adds ``_rejected``."""
     values = {f.name: normalise_field(F.col(f.name)) for f in schema}
