@@ -60,6 +60,7 @@ def _staged(
 # Cleaned views
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers deduplicated to the newest delivery, with standardised labels, tier rank, age band and tenure band."""
     return _build(spark, data_dir).customers.select(
         "customer_id", "email", "gender", "acquisition_channel", "loyalty_tier",
         "loyalty_tier_rank", "region", "state", "is_active", "age_years", "age_band",
@@ -68,6 +69,7 @@ def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order headers deduplicated and typed, with net revenue, status flags and order weekday and hour."""
     return _build(spark, data_dir).orders.select(
         "order_id", "customer_id", "order_date", "order_status", "net_revenue", "is_discounted",
         "has_promo", "is_cancelled_or_returned", "is_returned", "order_day_of_week", "order_hour",
@@ -76,6 +78,7 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines deduplicated, with gross and net line totals and discount and bulk flags."""
     return _build(spark, data_dir).order_items.select(
         "order_item_id", "order_id", "product_id", "category", "quantity", "unit_price",
         "gross_line_total", "net_line_total", "is_discounted", "is_bulk_purchase",
@@ -83,6 +86,7 @@ def clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product catalogue deduplicated, with margin, margin percent and price band rank."""
     return _build(spark, data_dir).products.select(
         "product_id", "category", "price_band", "price_band_rank", "gross_margin", "margin_pct",
         "is_active",
@@ -90,6 +94,7 @@ def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment attempts deduplicated, with status flags and night, high-value and international flags."""
     return _build(spark, data_dir).transactions.select(
         "transaction_id", "customer_id", "transaction_date", "amount", "payment_status",
         "is_failed", "is_chargeback", "is_refunded", "is_authorized", "is_night_transaction",
@@ -98,6 +103,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clickstream events deduplicated (a redelivered event counts once), with calendar parts, time of day and event-type flags."""
     return _build(spark, data_dir).events.select(
         "event_id", "session_id", "customer_id", "event_type", "event_timestamp", "event_date",
         "event_hour", "event_day_of_week", "is_weekend", "time_of_day", "dwell_time_seconds",
@@ -107,6 +113,7 @@ def clean_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign responses deduplicated, with response flags, hours from send to each step and engagement level."""
     return _build(spark, data_dir).campaigns.select(
         "campaign_response_id", "customer_id", "campaign_id", "campaign_type", "is_opened",
         "is_clicked", "is_converted", "is_unsubscribed", "hours_to_open", "hours_to_click",
@@ -115,20 +122,24 @@ def clean_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_event_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean event's resolved user id (customer id, else anonymous browser id) and whether it was authenticated."""
     return _build(spark, data_dir).events.select("event_id", "resolved_user_id", "identity_type")
 
 
 def latest_event_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event key, the newest delivery's load time and how many times the key was delivered, before any validation."""
     return cleaning.latest_delivery(RawTables(spark, data_dir).clickstream, "event_id")
 
 
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension: one row per clean customer with its MD5 surrogate key and last update time."""
     return _build(spark, data_dir).dimension.select(
         "customer_id", "customer_sk", "loyalty_tier", "is_active", "last_updated_at"
     )
 
 
 def raw_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored row count of each raw feed, sorted by table name, for load reconciliation."""
     raw = RawTables(spark, data_dir)
     return quality.table_row_counts({name: raw.table(name) for name in RAW_TABLES})
 
@@ -136,6 +147,7 @@ def raw_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Orders and categories
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer purchase summary over valid orders joined to their lines (line-weighted sums, as published)."""
     return _build(spark, data_dir).order_summary.select(
         "customer_id", "total_orders", "orders_last_90d", "total_revenue", "revenue_last_90d",
         "avg_order_value", "last_order_date", "recency_days", "distinct_categories_purchased",
@@ -144,10 +156,12 @@ def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_order_summary_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected purchase summary: each order counted once, returns measured over all orders."""
     return orders.order_summary_by_order(_build(spark, data_dir).orders)
 
 
 def customer_order_habits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remaining per-customer order measures: promotions, order value range, discounts, order hour, weekend share, preferred payment method."""
     b = _build(spark, data_dir)
     return orders.order_summary(b.orders, b.order_items, b.as_of).select(
         "customer_id", "promo_orders", "max_order_value", "min_order_value", "first_order_date",
@@ -157,14 +171,17 @@ def customer_order_habits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_browsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product views per customer and category."""
     return _build(spark, data_dir).category_browsing
 
 
 def category_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and category over valid orders: orders, spend, units, mean unit price and discounted lines."""
     return _build(spark, data_dir).category_purchases
 
 
 def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Affinity of each purchased category: spend share blended with browsing intensity."""
     return _build(spark, data_dir).category_affinity.select(
         "customer_id", "category", "spend_in_category", "category_spend_share", "browse_score",
         "affinity_score",
@@ -172,14 +189,17 @@ def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's three best categories by affinity, pivoted to columns."""
     return _build(spark, data_dir).top_categories
 
 
 def category_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: number of purchased categories, spend entropy, discounted-line ratio and mean price point."""
     return _build(spark, data_dir).category_diversity
 
 
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order fact table (full refresh): every clean order with order and customer surrogate keys."""
     path = scratch_path(spark, "fct_orders")
     write_table(_build(spark, data_dir).order_facts, path)
     return spark.read.parquet(path).select(
@@ -188,15 +208,18 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_floor_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warning check: valid orders whose net revenue is below -500."""
     return orders.revenue_floor_violations(_build(spark, data_dir).orders)
 
 
 def order_value_quantiles_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of valid order net revenue per loyalty tier."""
     b = _build(spark, data_dir)
     return orders.order_value_quantiles_by_tier(b.orders, b.customers)
 
 
 def revenue_recency_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and mean recency per loyalty tier, customers without orders counting 0 and 999 days."""
     b = _build(spark, data_dir)
     return metrics.revenue_recency_by_tier(b.dimension, b.order_summary)
 
@@ -204,6 +227,7 @@ def revenue_recency_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 # Payments and fraud
 
 def customer_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer payment volumes, failure, chargeback and refund rates, night share and 30-day card, device and country counts."""
     return _build(spark, data_dir).payment_summary.select(
         "customer_id", "total_transactions", "total_txn_amount", "failed_txn_count",
         "chargeback_count", "refund_count", "failed_txn_rate", "chargeback_rate", "refund_rate",
@@ -213,6 +237,7 @@ def customer_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_payment_habits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remaining per-customer payment measures: mean and largest amount, authorised, high-value, night and international counts, recent failures, preferred method."""
     return _build(spark, data_dir).payment_summary.select(
         "customer_id", "avg_txn_amount", "max_txn_amount", "authorized_txn_count",
         "high_value_txn_count", "night_txn_count", "international_txn_count",
@@ -221,16 +246,19 @@ def customer_payment_habits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device over the last 30 days: distinct customers and payments, to expose shared devices."""
     b = _build(spark, data_dir)
     return payments.device_sharing(b.transactions, b.as_of)
 
 
 def rapid_repeat_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, payments made under 60 seconds after the previous one in the last 30 days."""
     b = _build(spark, data_dir)
     return payments.rapid_repeats(b.transactions, b.as_of)
 
 
 def geo_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, distinct payment countries and cities in the last seven days."""
     b = _build(spark, data_dir)
     return payments.geo_velocity(b.transactions, b.as_of).select(
         "customer_id", "unique_countries_7d", "unique_cities_7d"
@@ -238,6 +266,7 @@ def geo_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven strict fraud flags per paying customer with the device-sharing, repeat and 7-day country measures behind them."""
     return _build(spark, data_dir).fraud_signals.select(
         "customer_id", "max_customers_per_device", "rapid_repeat_txn_count", "unique_countries_7d",
         *payments.FLAG_COLUMNS,
@@ -245,10 +274,12 @@ def fraud_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_risk_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of fraud flags set and the risk tier it maps to (HIGH, MEDIUM, LOW, NORMAL)."""
     return _build(spark, data_dir).fraud_risk.select("customer_id", "fraud_signal_count", "risk_tier")
 
 
 def payment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment fact table (full refresh): every clean payment with transaction and customer surrogate keys."""
     path = scratch_path(spark, "fct_transactions")
     write_table(_build(spark, data_dir).payment_facts, path)
     return spark.read.parquet(path).select(
@@ -259,6 +290,7 @@ def payment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sessions and identity
 
 def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authenticated events rolled up to one row per customer and session, with duration, counts and cart abandonment."""
     return _build(spark, data_dir).sessions.select(
         "customer_id", "session_id", "session_start", "session_end", "session_duration_seconds",
         "events_in_session", "total_dwell_seconds", "product_views", "add_to_cart_events",
@@ -268,6 +300,7 @@ def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer session counts, durations, cart abandonment and conversion, and recency of sessions."""
     return _build(spark, data_dir).session_summary.select(
         "customer_id", "total_sessions", "sessions_last_30d", "sessions_last_7d",
         "avg_session_duration_seconds", "avg_events_per_session", "total_add_to_cart",
@@ -277,6 +310,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer session preferences: longest session, views, dwell, searches, preferred device, channel, time of day, category and weekday or weekend."""
     return _build(spark, data_dir).session_summary.select(
         "customer_id", "max_session_duration_seconds", "avg_product_views_per_session",
         "avg_dwell_seconds_per_session", "total_product_views", "total_searches",
@@ -286,20 +320,24 @@ def session_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and approximate distinct resolved users per day."""
     return sessions.daily_active_users(_build(spark, data_dir).events)
 
 
 def identity_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers linked through shared anonymous browser ids: each customer's component and its size."""
     return graph.identity_components(_build(spark, data_dir).events)
 
 
 # Campaigns
 
 def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer campaign response: sends, opens, clicks, conversions, unsubscribes, rates, revenue and preferred type."""
     return _build(spark, data_dir).campaign_summary
 
 
 def campaign_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign response fact table (full refresh) with response and customer surrogate keys."""
     path = scratch_path(spark, "fct_campaigns")
     write_table(_build(spark, data_dir).campaign_facts, path)
     return spark.read.parquet(path).select(
@@ -309,60 +347,72 @@ def campaign_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign: sends, funnel counts, rates, revenue and median hours to open, for marketing review."""
     return campaigns.campaign_performance(_build(spark, data_dir).campaigns)
 
 
 # Profile and scores
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 96-column customer profile: identity, RFM, purchase, digital, affinity, campaign, payment and fraud blocks and three scores."""
     return _build(spark, data_dir).profile
 
 
 def customer_value_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's 0-100 value score from recency, recent orders and revenue, click rate and recent sessions."""
     return _build(spark, data_dir).profile.select("customer_id", "customer_value_score")
 
 
 def churn_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's 0-100 churn risk from dormancy, recent orders, discounts, payment failures and cart abandonment."""
     return _build(spark, data_dir).profile.select("customer_id", "churn_risk_score")
 
 
 def personalization_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's integer readiness for personalization from affinity, sessions, campaign sends and orders."""
     return _build(spark, data_dir).profile.select("customer_id", "personalization_score")
 
 
 def behavior_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's price segment, discount sensitivity, e-mail engagement and purchase frequency tiers."""
     return _build(spark, data_dir).profile.select("customer_id", *features.behavior_tiers())
 
 
 def next_best_action(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's recommended channel, send-time window and offer type by ordered rules."""
     return _build(spark, data_dir).profile.select("customer_id", *features.next_best_action())
 
 
 # Feature tables and models
 
 def segmentation_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten scaled behaviour features for active customers, min-max scaled over all active customers."""
     return _build(spark, data_dir).segmentation_features.select(
         "customer_id", *features.SEGMENTATION_NORMS
     )
 
 
 def fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine scaled payment-risk features for every customer, with the international flag and risk tier."""
     return _build(spark, data_dir).fraud_features.select(
         "customer_id", *features.FRAUD_NORMS, "has_international_txn", "risk_tier"
     )
 
 
 def personalization_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide personalization feature row per customer, with behaviour tiers and next best action."""
     return _build(spark, data_dir).personalization_features
 
 
 def feature_norm_bounds_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segmentation feature rows with any scaled column outside [0, 1]; correct features give none."""
     return quality.check_bounds(
         _build(spark, data_dir).segmentation_features, features.SEGMENTATION_NORMS
     ).select("customer_id", "bad_columns")
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers clustered into six k-means segments, each cluster named from the segment catalog."""
     b = _staged(spark, data_dir, FEATURES)
     return ml.segment_customers(b.segmentation_features, segments.segment_catalog(spark)).select(
         "customer_id", "cluster_id", "segment_name"
@@ -370,6 +420,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Isolation-forest anomaly score of each customer's scaled payment features."""
     return ml.isolation_forest_scores(_staged(spark, data_dir, FEATURES).fraud_features, features.FRAUD_NORMS)
 
 
@@ -383,6 +434,7 @@ def _refresh(spark: SparkSession, data_dir: str, name: str, make, active_only: b
 
 
 def segmentation_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental refresh of the segmentation feature table: newer profile rows, scaled over all active customers, upserted."""
     return _refresh(
         spark, data_dir, "feat_customer_segmentation",
         lambda b, newer, profile: features.segmentation_features(newer, b.as_of, scale_over=profile),
@@ -391,6 +443,7 @@ def segmentation_feature_refresh(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def fraud_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental refresh of the fraud feature table, upserted on customer id."""
     return _refresh(
         spark, data_dir, "feat_fraud_behavior",
         lambda b, newer, profile: features.fraud_features(newer, b.fraud_signals, b.as_of),
@@ -398,6 +451,7 @@ def fraud_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personalization_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental refresh of the personalization feature table, upserted on customer id."""
     return _refresh(
         spark, data_dir, "feat_personalization",
         lambda b, newer, profile: features.personalization_features(newer, b.top_categories, b.as_of),
@@ -405,6 +459,7 @@ def personalization_feature_refresh(spark: SparkSession, data_dir: str) -> DataF
 
 
 def activation_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily activation feed (recommended channel, offer, send window per customer), partitioned by date and channel."""
     b = _build(spark, data_dir)
     path = scratch_path(spark, "activation_feed")
     feed = marts_activation_feed(b)
@@ -425,18 +480,22 @@ def marts_activation_feed(b: CustomerBuild) -> DataFrame:
 # Metrics and exports
 
 def profile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen headline metrics of the metric catalog over all customers."""
     return metrics.metrics(_build(spark, data_dir).profile)
 
 
 def ratio_metrics_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate (fraud tier HIGH over active customers) and revenue per active customer per loyalty tier."""
     return metrics.ratio_metrics(_build(spark, data_dir).profile, ["loyalty_tier"])
 
 
 def metrics_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core customer metrics sliced by region and acquisition channel."""
     return metrics.metrics_by_dimension(_build(spark, data_dir).profile)
 
 
 def metrics_by_last_order_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, revenue and mean value score by the day of each customer's last order."""
     return metrics.metrics_by_last_order_day(_build(spark, data_dir).profile)
 
 
@@ -446,23 +505,28 @@ def metrics_by_last_order_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def semantic_view_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The semantic-view catalog's eighteen metrics by loyalty tier and risk tier."""
     b = _build(spark, data_dir)
     return metrics.semantic_view_metrics(b.profile, b.dimension, ["loyalty_tier", "risk_tier"])
 
 
 def loyalty_tier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loyalty tier: customers, mean value and churn scores, percent in fraud tier HIGH and revenue, best value first."""
     return metrics.loyalty_tier_scorecard(_build(spark, data_dir).profile)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's eighteen headline KPIs with its own definitions and roundings."""
     return _build(spark, data_dir).kpi_summary()
 
 
 def kpi_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's twelve label/value breakdowns by tier, age band and channel."""
     return _build(spark, data_dir).kpi_breakdowns()
 
 
 def kpi_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's JSON document of headline KPIs and breakdowns, written and returned as one row."""
     from clientele.sources.export import export_kpis
 
     b = _staged(spark, data_dir, PROFILE)
@@ -472,32 +536,39 @@ def kpi_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # Quality
 
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw key values delivered more than once, per feed, compared exactly as stored."""
     return quality.duplicate_keys(_build(spark, data_dir).raw_tables())
 
 
 def required_field_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows missing each field the cleaning requires, all sixteen rules listed."""
     return quality.required_field_nulls(_build(spark, data_dir).raw_tables())
 
 
 def accepted_values_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned label values outside each column's accepted list, with counts and severity."""
     return quality.accepted_value_violations(_build(spark, data_dir).cleaned())
 
 
 def orphan_customer_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids in orders, payments and campaign responses that match no clean customer."""
     b = _build(spark, data_dir)
     return quality.orphan_customers(b.customers, b.orders, b.transactions, b.campaigns)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw feed's newest load time, its age and its freshness grade."""
     b = _build(spark, data_dir)
     return quality.source_freshness(b.raw_tables(), b.as_of)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One failure count and status per data-quality rule; errors block publication."""
     return _build(spark, data_dir).quality_report()
 
 
 def dq_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure records appended to the audit log for every required-field rule with nulls."""
     b = _build(spark, data_dir)
     path = scratch_path(spark, "pipeline_audit_failures")
     append_table(quality.failure_log(quality.required_field_nulls(b.raw_tables()), b.as_of), path)
@@ -507,6 +578,7 @@ def dq_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
 # Builds and maintained tables
 
 def build_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit records appended for each cleaned table of a build, with its row count."""
     b = _build(spark, data_dir)
     path = scratch_path(spark, "pipeline_audit")
     append_table(audit_records(spark, b, path), path)
@@ -514,6 +586,7 @@ def build_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type-2 customer history advanced by one snapshot against the stored history."""
     b = _build(spark, data_dir)
     state = snapshot_history(
         spark, scratch_path(spark, "customer_history"), b.customers, b.as_of, seed=b.raw.snapshots()
@@ -525,12 +598,14 @@ def customer_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_customer_profile_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full daily build; returns the written customer profile."""
     out = scratch_path(spark, "daily_build")
     daily_build(spark, data_dir, out)
     return spark.read.parquet(f"{out}/fct_customer_value")
 
 
 def synthetic_raw_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic raw feeds the size of the given ones, generated from row numbers; returns their row counts."""
     from clientele.sources.generate import generate_like
 
     out = scratch_path(spark, "generated")
