@@ -54,20 +54,22 @@ def clock_for(spark: SparkSession, as_of: datetime | None = None) -> Clock:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. Only a local-mode session without that
-    setting gets a fresh private folder, which is then registered as its
-    checkpoint directory; a cluster session must name a shared folder.
+    Read from the ``spark.checkpoint.dir`` setting, else from the checkpoint
+    directory already registered on the context. Only a local-mode session
+    with neither gets a fresh private folder, registered as its checkpoint
+    directory; a cluster session must name a shared folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir must name a shared folder (for example on HDFS or object storage)"
         )
     folder = tempfile.mkdtemp(prefix="clientele-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
