@@ -3,8 +3,9 @@
 Connected components by iterative minimum-label propagation over the
 bipartite customer-browser graph, all as DataFrame joins and aggregates. Each
 round moves every customer's label to the smallest label reachable through
-one shared browser; rounds stop when no label changes, so the number of rounds
-follows the graph's diameter, not its size. Labels are checkpointed to the
+one shared browser, then shortcuts it to its label's own label (labels are
+customer ids of the same component), which halves long chains every round.
+Rounds stop when no label changes. Labels are checkpointed to the
 session's checkpoint folder every round, which keeps the plan short and lets
 a lost executor resume from the last round instead of from the clickstream.
 Hot browsers (one id shared by very many customers) are handled by the
@@ -53,13 +54,21 @@ def connected_customers(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .groupBy("customer_id")
             .agg(F.min("browser_label").alias("reached"))
         )
+        propagated = labels.join(reached, "customer_id", "left").select(
+            "customer_id",
+            F.col("label").alias("_old"),
+            F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"),
+        )
+        jumps = propagated.select(F.col("customer_id").alias("label"), F.col("label").alias("_jump"))
         updated = (
-            labels.join(reached, "customer_id", "left")
+            propagated.join(jumps, "label", "left")
             .select(
                 "customer_id",
-                F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"),
-                (F.col("reached") < F.col("label")).alias("_moved"),
+                F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"),
+                "_old",
             )
+            .withColumn("_moved", F.col("label") < F.col("_old"))
+            .drop("_old")
             .checkpoint()
         )
         moved = updated.where(F.col("_moved")).limit(1).count()

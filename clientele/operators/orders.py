@@ -7,11 +7,12 @@ in every sum, mean, ratio and mode (one time if it has no lines). Distinct
 order counts are not affected. ``order_summary_by_order`` is the corrected
 variant that counts each order once.
 
-Plan shape: lines are shuffled once by ``order_id`` and reduced to one row per
-(order, category); order-level line counts come from the same partitioning, so
-the join to orders needs no second shuffle of lines. Only order-grain rows are
-then shuffled by customer, and every customer aggregate is partial (map-side)
-first, so a customer holding a third of all orders does not overload one task.
+Plan shape: lines are reduced map-side to one row per (order, category) before
+they are shuffled, so even an order holding a huge share of all lines moves as
+a handful of rows; order-level line counts are a second, small aggregate over
+that. Only order-grain rows are then shuffled by customer, and every customer
+aggregate is partial (map-side) first, so a customer holding a third of all
+orders does not overload one task.
 """
 
 from __future__ import annotations
@@ -33,8 +34,7 @@ def valid_orders(orders: DataFrame) -> DataFrame:
 def lines_by_order_category(items: DataFrame) -> DataFrame:
     """Order lines reduced to one row per (order, category), null category included."""
     return (
-        items.repartition("order_id")
-        .groupBy("order_id", "category")
+        items.groupBy("order_id", "category")
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum("net_line_total").alias("spend"),

@@ -856,6 +856,27 @@ BUILD_AUDIT_LOG_SQL = _with(
     )
 )
 
+_TRACKED = ["loyalty_tier", "is_active", "acquisition_channel", "region", "city", "state"]
+_SAME = " AND ".join(f"o.{c} IS NOT DISTINCT FROM c.{c}" for c in _TRACKED)
+_OUT = ", ".join(_TRACKED)
+
+CUSTOMER_HISTORY_SNAPSHOT_SQL = _with(STG_CUSTOMERS_CTE) + f"""
+, joined AS (
+    SELECT o.customer_id AS o_id, c.customer_id AS c_id,
+           {", ".join(f"o.{x} AS o_{x}, c.{x} AS c_{x}" for x in _TRACKED)},
+           o.valid_from AS o_valid_from, o.valid_to AS o_valid_to,
+           NOT ({_SAME}) AS changed
+    FROM (SELECT * FROM customer_snapshots WHERE valid_to IS NULL) o
+    FULL OUTER JOIN stg_customers c ON o.customer_id = c.customer_id)
+SELECT customer_id, {_OUT}, valid_from, valid_to FROM customer_snapshots WHERE valid_to IS NOT NULL
+UNION ALL
+SELECT o_id, {", ".join(f"o_{x}" for x in _TRACKED)}, o_valid_from,
+       CASE WHEN c_id IS NULL OR changed THEN TIMESTAMP '2026-01-01 06:00:00' ELSE o_valid_to END
+FROM joined WHERE o_id IS NOT NULL
+UNION ALL
+SELECT c_id, {", ".join(f"c_{x}" for x in _TRACKED)}, TIMESTAMP '2026-01-01 06:00:00', CAST(NULL AS TIMESTAMP)
+FROM joined WHERE c_id IS NOT NULL AND (o_id IS NULL OR changed)"""
+
 #: Job name -> SQL of its expected result.
 ORACLES: dict[str, str] = {
     "clean_customers": CLEAN_CUSTOMERS_SQL,
@@ -911,4 +932,5 @@ ORACLES: dict[str, str] = {
     "accepted_values_check": ACCEPTED_VALUES_CHECK_SQL,
     "orphan_customer_check": ORPHAN_CUSTOMER_CHECK_SQL,
     "source_freshness": SOURCE_FRESHNESS_SQL,
+    "customer_history_snapshot": CUSTOMER_HISTORY_SNAPSHOT_SQL,
 }
