@@ -856,6 +856,25 @@ BUILD_AUDIT_LOG_SQL = _with(
     )
 )
 
+FRAUD_FEATURES_SQL = _with(*_PROFILE_BASE) + """
+SELECT c.customer_id,
+       CAST(coalesce(p.failed_txn_rate, 0) AS DOUBLE) AS failed_txn_rate_norm,
+       CAST(coalesce(p.chargeback_rate, 0) AS DOUBLE) AS chargeback_rate_norm,
+       CAST(coalesce(p.night_activity_ratio, 0) AS DOUBLE) AS night_activity_norm,
+       least(coalesce(p.unique_cards_30d, 0) / 10.0, 1.0) AS card_velocity_norm,
+       least(coalesce(p.unique_devices_30d, 0) / 5.0, 1.0) AS device_velocity_norm,
+       least(coalesce(p.unique_countries_30d, 0) / 5.0, 1.0) AS geo_velocity_norm,
+       least(coalesce(f.rapid_repeat_txn_count, 0) / 10.0, 1.0) AS rapid_txn_norm,
+       least(coalesce(f.max_customers_per_device, 1) / 20.0, 1.0) AS device_sharing_norm,
+       coalesce(r.fraud_signal_count, 0) / 7.0 AS fraud_signal_norm,
+       coalesce(p.international_txn_count, 0) > 0 AS has_international_txn,
+       CASE WHEN r.fraud_signal_count >= 4 THEN 'HIGH' WHEN r.fraud_signal_count >= 2 THEN 'MEDIUM'
+            WHEN r.fraud_signal_count >= 1 THEN 'LOW' ELSE 'NORMAL' END AS risk_tier
+FROM stg_customers c
+LEFT JOIN payment_summary p ON c.customer_id = p.customer_id
+LEFT JOIN fraud_signals f ON c.customer_id = f.customer_id
+LEFT JOIN fraud_risk r ON c.customer_id = r.customer_id"""
+
 _TRACKED = ["loyalty_tier", "is_active", "acquisition_channel", "region", "city", "state"]
 _SAME = " AND ".join(f"o.{c} IS NOT DISTINCT FROM c.{c}" for c in _TRACKED)
 _OUT = ", ".join(_TRACKED)
@@ -933,4 +952,5 @@ ORACLES: dict[str, str] = {
     "orphan_customer_check": ORPHAN_CUSTOMER_CHECK_SQL,
     "source_freshness": SOURCE_FRESHNESS_SQL,
     "customer_history_snapshot": CUSTOMER_HISTORY_SNAPSHOT_SQL,
+    "fraud_features": FRAUD_FEATURES_SQL,
 }
