@@ -3,7 +3,7 @@
 Each helper returns a ``Column`` built only from built-in Spark functions, so it
 stays inside whole-stage code generation and never calls back into Python.
 Several of them pin down calendar and text rules whose Spark defaults differ
-from the warehouse conventions the profile was designed around (hour and second
+from the conventions the business rules are stated in (hour and second
 boundaries, Sunday-based weekdays, title case after any non-letter).
 """
 

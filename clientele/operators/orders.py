@@ -1,7 +1,7 @@
 """Purchase behaviour per customer and per customer and category.
 
 Valid orders are those neither cancelled nor returned. The customer summary
-counts the way the original warehouse model did: orders are joined to their
+counts the way the published purchase figures do: orders are joined to their
 lines before order amounts are summed, so an order with k lines counts k times
 in every sum, mean, ratio and mode (one time if it has no lines). Distinct
 order counts are not affected. ``order_summary_by_order`` is the corrected

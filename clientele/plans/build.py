@@ -357,7 +357,7 @@ def daily_build(
     ``fct_transactions``, ``fct_campaigns``, ``fct_customer_value`` (full
     refreshes), the three feature tables (upserted, one new version per run),
     ``customer_history`` (versioned type-2), ``metrics`` and ``kpi_*`` tables,
-    ``quality_report`` and an appended ``pipeline_audit`` log. The profile is
+    ``quality_report`` and an appended ``audit_log`` log. The profile is
     written first and every later output reads it back from storage.
     """
     from clientele.plans.maintenance import (
@@ -399,5 +399,5 @@ def daily_build(
     write_table(metrics.kpi_summary(profile), f"{out}/kpi_summary")
     write_table(metrics.kpi_breakdowns(profile), f"{out}/kpi_breakdowns")
     write_table(b.quality_report(), f"{out}/quality_report")
-    append_table(audit_records(spark, b, f"{out}/pipeline_audit"), f"{out}/pipeline_audit")
+    append_table(audit_records(spark, b, f"{out}/audit_log"), f"{out}/audit_log")
     return spark.read.parquet(f"{out}/quality_report")

@@ -570,7 +570,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure records appended to the audit log for every required-field rule with nulls."""
     b = _build(spark, data_dir)
-    path = scratch_path(spark, "pipeline_audit_failures")
+    path = scratch_path(spark, "audit_log_failures")
     append_table(quality.failure_log(quality.required_field_nulls(b.raw_tables()), b.as_of), path)
     return spark.read.parquet(path)
 
@@ -580,7 +580,7 @@ def dq_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit records appended for each cleaned table of a build, with its row count."""
     b = _build(spark, data_dir)
-    path = scratch_path(spark, "pipeline_audit")
+    path = scratch_path(spark, "audit_log")
     append_table(audit_records(spark, b, path), path)
     return spark.read.parquet(path)
 

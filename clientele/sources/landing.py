@@ -118,7 +118,7 @@ def load_raw_feeds(
 
     Returns (table_name, rows_loaded, rows_rejected), one row per feed, and
     appends one ``RAW`` audit record per feed to ``audit_path`` (default
-    ``<raw_dir>/pipeline_audit``).
+    ``<raw_dir>/audit_log``).
     """
     from clientele.config import ensure_checkpoint_dir
 
@@ -128,7 +128,7 @@ def load_raw_feeds(
     for p in parts[1:]:
         out = out.unionByName(p)
     out = out.checkpoint()
-    audit = audit_path or f"{raw_dir.rstrip('/')}/pipeline_audit"
+    audit = audit_path or f"{raw_dir.rstrip('/')}/audit_log"
     append_table(load_audit_records(spark, out, audit, loaded_at), audit)
     return out
 

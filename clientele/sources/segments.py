@@ -1,4 +1,4 @@
-"""Small reference tables: the segment catalog and the calendar."""
+"""Small lookup tables: the segment catalog and the calendar."""
 
 from __future__ import annotations
 

@@ -28,7 +28,7 @@ def test_daily_build_is_repeatable(spark, data_root):
         table = VersionedTable(spark, f"{out}/{name}")
         assert table.current_version() == 2
         assert_same_rows(table.read().toPandas(), before)
-    audit = spark.read.parquet(f"{out}/pipeline_audit")
+    audit = spark.read.parquet(f"{out}/audit_log")
     assert audit.count() == 14 and audit.select("audit_id").distinct().count() == 14
     history = VersionedTable(spark, f"{out}/customer_history").read()
     assert history.where("valid_to IS NULL").groupBy("customer_id").count().where("count > 1").count() == 0

@@ -52,5 +52,5 @@ def test_load_types_tokens_rejections_and_rerun(spark):
     assert events.where("customer_id IS NULL").count() == 2
     again = {r.table_name: r.rows_loaded for r in landing.load_raw_feeds(spark, files, raw).collect()}
     assert set(again.values()) == {0}
-    audit = spark.read.parquet(f"{raw}/pipeline_audit")
+    audit = spark.read.parquet(f"{raw}/audit_log")
     assert audit.count() == 14 and audit.select("audit_id").distinct().count() == 14
