@@ -1,4 +1,7 @@
-"""Cleaning rules on small hand-built deliveries."""
+"""Cleaning rules on small hand-built deliveries.
+
+All ids, names and e-mail addresses below are made up for the tests.
+"""
 
 from __future__ import annotations
 

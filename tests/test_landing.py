@@ -1,4 +1,7 @@
-"""Landing files load with declared types, null tokens and trimming, exactly once."""
+"""Landing files load with declared types, null tokens and trimming, exactly once.
+
+The landing rows are made up for the test, including a deliberately unparsable time.
+"""
 
 from __future__ import annotations
 

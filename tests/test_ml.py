@@ -35,7 +35,7 @@ def test_segments_follow_nearest_centre_and_use_each_name_once(spark, sf001):
     seg = ml.segment_customers(feats, segment_catalog(spark)).cache()
     assert seg.count() == feats.count()
     names = seg.select("cluster_id", "segment_name").distinct().collect()
-    assert len({r.cluster_id for r in names}) == len({r.segment_name for r in names}) == len(names)
+    assert len({r.cluster_id for r in names}) == len({r.segment_name for r in names}) == len(names) == 6
     pdf = seg.select("cluster_id", *SEGMENTATION_NORMS).toPandas()
     x = pdf[SEGMENTATION_NORMS].to_numpy(dtype=float)
     centres = {c: x[pdf.cluster_id.to_numpy() == c].mean(axis=0) for c in sorted(pdf.cluster_id.unique())}
