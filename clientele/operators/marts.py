@@ -204,17 +204,14 @@ def customer_profile(
         "time_of_day_preference", "weekday_preference", "most_browsed_category",
         "last_session_date", "days_since_last_session",
     )
-    a = top.select(
+    top_cols = top.select(
         "customer_id", "top_category_1", "top_category_2", "top_category_3",
         "top_category_1_score", "top_category_2_score",
-    ).join(
-        diversity.select(
-            "customer_id",
-            F.col("distinct_categories_purchased").alias("distinct_categories_browsed"),
-            "category_entropy", "overall_discount_item_ratio", "avg_price_point",
-        ),
+    )
+    div_cols = diversity.select(
         "customer_id",
-        "full",
+        F.col("distinct_categories_purchased").alias("distinct_categories_browsed"),
+        "category_entropy", "overall_discount_item_ratio", "avg_price_point",
     )
     camp = campaign_summary.select(
         "customer_id", "total_campaigns_received", "campaigns_opened", "campaigns_clicked",
@@ -241,7 +238,8 @@ def customer_profile(
     joined = (
         identity.join(o, "customer_id", "left")
         .join(s, "customer_id", "left")
-        .join(a, "customer_id", "left")
+        .join(top_cols, "customer_id", "left")
+        .join(div_cols, "customer_id", "left")
         .join(camp, "customer_id", "left")
         .join(t, "customer_id", "left")
         .join(f, "customer_id", "left")

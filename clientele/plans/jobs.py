@@ -387,7 +387,7 @@ def next_best_action(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segmentation_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten scaled behaviour features for active customers, min-max scaled over all active customers."""
-    return _build(spark, data_dir).segmentation_features.select(
+    return _staged(spark, data_dir, PROFILE).segmentation_features.select(
         "customer_id", *features.SEGMENTATION_NORMS
     )
 
@@ -407,13 +407,13 @@ def personalization_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_norm_bounds_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segmentation feature rows with any scaled column outside [0, 1]; correct features give none."""
     return quality.check_bounds(
-        _build(spark, data_dir).segmentation_features, features.SEGMENTATION_NORMS
+        _staged(spark, data_dir, PROFILE).segmentation_features, features.SEGMENTATION_NORMS
     ).select("customer_id", "bad_columns")
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active customers clustered into six k-means segments, each cluster named from the segment catalog."""
-    b = _staged(spark, data_dir, FEATURES)
+    b = _staged(spark, data_dir, PROFILE | FEATURES)
     return ml.segment_customers(b.segmentation_features, segments.segment_catalog(spark)).select(
         "customer_id", "cluster_id", "segment_name"
     )
@@ -421,7 +421,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation-forest anomaly score of each customer's scaled payment features."""
-    return ml.isolation_forest_scores(_staged(spark, data_dir, FEATURES).fraud_features, features.FRAUD_NORMS)
+    return ml.isolation_forest_scores(_staged(spark, data_dir, PROFILE | FEATURES).fraud_features, features.FRAUD_NORMS)
 
 
 def _refresh(spark: SparkSession, data_dir: str, name: str, make, active_only: bool = False) -> DataFrame:
