@@ -256,9 +256,16 @@ SEMANTIC_METRICS: dict[str, Callable[[], Column]] = {
 
 
 def semantic_view(profile: DataFrame, dim: DataFrame) -> DataFrame:
-    """Profile joined 1:1 to the dimension, exposing the view's facts and dimensions."""
-    extra = dim.select("customer_id", F.col("gender").alias("_dim_gender"))
-    return profile.join(extra, "customer_id", "left").drop("_dim_gender")
+    """Profile joined 1:1 to the dimension, exposing the view's key, dimensions and facts.
+
+    Descriptive attributes (gender, state, city, signup date) come from the
+    dimension; everything else from the profile.
+    """
+    from_dim = ["gender", "state", "city", "signup_date"]
+    facts = [f for f in SEMANTIC_FACTS if f not in from_dim]
+    dims = [d for d in SEMANTIC_DIMENSIONS if d not in from_dim]
+    p = profile.select("customer_id", *dict.fromkeys(dims + facts))
+    return p.join(dim.select("customer_id", *from_dim), "customer_id", "left")
 
 
 def semantic_view_metrics(

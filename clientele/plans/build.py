@@ -357,7 +357,8 @@ def daily_build(
     ``fct_transactions``, ``fct_campaigns``, ``fct_customer_value`` (full
     refreshes), the three feature tables (upserted, one new version per run),
     ``customer_history`` (versioned type-2), ``metrics`` and ``kpi_*`` tables,
-    ``quality_report`` and an appended ``audit_log`` log. The profile is
+    ``quality_report``, the ``activation_feed`` (partitioned by date and channel)
+    and an appended ``audit_log``. The profile is
     written first and every later output reads it back from storage.
     """
     from clientele.plans.maintenance import (
@@ -395,6 +396,11 @@ def daily_build(
     snapshot_history(spark, history_dir or f"{out}/customer_history", b.customers, b.as_of,
                      seed=b.raw.snapshots() if history_dir is None else None)
 
+    write_table(
+        profile.select("customer_id", "customer_sk", *features.next_best_action(), F.lit(b.clock.today).alias("feed_date")),
+        f"{out}/activation_feed",
+        partition_by=["feed_date", "recommended_channel"],
+    )
     write_table(metrics.metrics(profile), f"{out}/metrics")
     write_table(metrics.kpi_summary(profile), f"{out}/kpi_summary")
     write_table(metrics.kpi_breakdowns(profile), f"{out}/kpi_breakdowns")

@@ -462,12 +462,12 @@ def activation_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily activation feed (recommended channel, offer, send window per customer), partitioned by date and channel."""
     b = _build(spark, data_dir)
     path = scratch_path(spark, "activation_feed")
-    feed = marts_activation_feed(b)
+    feed = activation_rows(b)
     write_table(feed, path, partition_by=["feed_date", "recommended_channel"])
     return spark.read.parquet(path)
 
 
-def marts_activation_feed(b: CustomerBuild) -> DataFrame:
+def activation_rows(b: CustomerBuild) -> DataFrame:
     """Per customer: recommended channel, offer and send window, stamped with the feed date."""
     return b.profile.select(
         "customer_id",
