@@ -12,8 +12,9 @@ from __future__ import annotations
 from clientele.sources.raw import column_names
 
 
-def _latest(table: str, key: str, required: list[str]) -> str:
-    """Newest delivery per trimmed, lower-cased key, then the required-field filter.
+def _latest(table: str, key: str, required: list[str], where: str = "TRUE") -> str:
+    """Newest delivery per trimmed, lower-cased key among rows passing ``where``, then
+    the required-field filter.
 
     Deliveries loaded at the same instant go by source file (latest first), then
     by the remaining columns in declared order, ascending with nulls last.
@@ -26,7 +27,7 @@ def _latest(table: str, key: str, required: list[str]) -> str:
                row_number() OVER (PARTITION BY lower(trim({key}))
                                   ORDER BY _loaded_at DESC NULLS LAST, _source_file DESC NULLS LAST,
                                            {rest}) AS _rn
-        FROM {table} WHERE {key} IS NOT NULL)
+        FROM {table} WHERE {key} IS NOT NULL AND ({where}))
     WHERE _rn = 1 AND {need})"""
 
 
@@ -843,17 +844,25 @@ FROM {t}"""
     for t, w, e in _FRESH
 )
 
+_AUDITED = [
+    ("stg_customers", "stg_customers"), ("stg_orders", "stg_orders"),
+    ("stg_order_items", "stg_order_items"), ("stg_products", "stg_products"),
+    ("stg_transactions", "stg_transactions"), ("stg_events", "stg_events"),
+    ("stg_campaigns", "stg_campaigns"),
+]
+
+# A build appending to an empty audit log numbers its records 1 to 7 in step order.
 BUILD_AUDIT_LOG_SQL = _with(
     STG_CUSTOMERS_CTE, STG_ORDERS_CTE, STG_ORDER_ITEMS_CTE, STG_PRODUCTS_CTE, STG_TRANSACTIONS_CTE,
     STG_EVENTS_CTE, STG_CAMPAIGNS_CTE,
 ) + "\nUNION ALL\n".join(
-    f"SELECT '{step}' AS step, count(*) AS rows_loaded FROM {cte}"
-    for step, cte in (
-        ("stg_customers", "stg_customers"), ("stg_orders", "stg_orders"),
-        ("stg_order_items", "stg_order_items"), ("stg_products", "stg_products"),
-        ("stg_transactions", "stg_transactions"), ("stg_events", "stg_events"),
-        ("stg_campaigns", "stg_campaigns"),
-    )
+    f"""SELECT CAST({i} AS BIGINT) AS audit_id, 'STAGING' AS layer, '{step}' AS step, 'SUCCESS' AS status,
+       count(*) AS rows_loaded, CAST(NULL AS BIGINT) AS rows_failed,
+       TIMESTAMP '2026-01-01 06:00:00' AS started_at, TIMESTAMP '2026-01-01 06:00:00' AS completed_at,
+       CAST(NULL AS BIGINT) AS duration_seconds, CAST(NULL AS VARCHAR) AS error_message,
+       TIMESTAMP '2026-01-01 06:00:00' AS created_at
+FROM {cte}"""
+    for i, (step, cte) in enumerate(_AUDITED, start=1)
 )
 
 FRAUD_FEATURES_SQL = _with(*_PROFILE_BASE) + """
@@ -953,4 +962,5 @@ ORACLES: dict[str, str] = {
     "source_freshness": SOURCE_FRESHNESS_SQL,
     "customer_history_snapshot": CUSTOMER_HISTORY_SNAPSHOT_SQL,
     "fraud_features": FRAUD_FEATURES_SQL,
+    "build_audit_log": BUILD_AUDIT_LOG_SQL,
 }

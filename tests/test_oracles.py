@@ -17,6 +17,4 @@ def test_job_matches_sql(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
     actual = getattr(jobs, name)(spark, data_dir)
     expected = duckdb_result(data_dir, expected_sql.ORACLES[name])
-    if name == "build_audit_log":
-        actual = actual.select("step", "rows_loaded")
     assert_same_rows(actual.toPandas(), expected)
