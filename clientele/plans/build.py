@@ -20,7 +20,6 @@ Plan notes for large inputs:
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 from functools import cached_property
 
@@ -33,7 +32,6 @@ from clientele.operators import (
     campaigns,
     cleaning,
     features,
-    history,
     marts,
     metrics,
     orders,
@@ -283,8 +281,6 @@ class CustomerBuild:
         Row-level rules of a table share one aggregate pass over it; uniqueness
         needs one grouping per key and relationships one anti join each.
         """
-        from clientele.operators.orders import valid_orders
-
         c = F.col
         parts: list[DataFrame] = []
         raw = self.raw_tables()
