@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.linalg import Vectors
 
 from clientele.operators import ml
 from clientele.operators.features import FRAUD_NORMS, SEGMENTATION_NORMS
@@ -43,7 +42,6 @@ def test_segments_follow_nearest_centre_and_use_each_name_once(spark, sf001):
     dist = np.stack([np.linalg.norm(x - centres[c], axis=1) for c in ids], axis=1)
     own = dist[np.arange(len(x)), np.searchsorted(ids, pdf.cluster_id.to_numpy())]
     assert np.all(own <= dist.min(axis=1) + 1e-9)
-    assert Vectors is not None
     seg.unpersist()
     feats.unpersist()
 
