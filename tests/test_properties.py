@@ -46,3 +46,19 @@ def test_sync_columns_takes_the_new_schema(spark):
     synced = history.sync_columns(target, updates)
     assert synced.schema == updates.schema
     assert [tuple(r) for r in synced.collect()] == [("a", 1.0, None)]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
+    raw = os.path.join(data_root, "sf0.001")
+    names = ["clean_clickstream", "clean_campaigns", "session_summary", "rapid_repeat_payments",
+             "customer_order_summary", "metrics_by_last_order_month", "source_freshness"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = {}
+        for tz in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results[tz] = [getattr(jobs, n)(spark, raw).toPandas() for n in names]
+        for a, b in zip(results["UTC"], results["America/Los_Angeles"]):
+            assert_same_rows(a, b)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
