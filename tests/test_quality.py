@@ -64,3 +64,18 @@ def test_quality_report_agrees_with_the_individual_checks(spark, sf001):
     n_orders = orphans.where("child_table = 'orders'").groupBy().sum("rows").first()[0] or 0
     assert report[("relationships_customer_id", "stg_orders")].failures == n_orders
     assert all(r.failures == 0 for (rule, _), r in report.items() if rule.startswith("bounds_"))
+
+
+def test_violating_rows_agree_with_the_report(spark):
+    import os
+
+    from clientele.plans.build import CustomerBuild
+
+    b = CustomerBuild(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    report = {(r.rule, r.model): r.failures for r in b.quality_report().collect()}
+    checked = 0
+    for rule, model, _, rows in b.quality_checks():
+        if (rule, model) in report:
+            assert rows.count() == report[(rule, model)], (rule, model)
+            checked += 1
+    assert checked >= 30
