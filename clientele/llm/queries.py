@@ -78,7 +78,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log-probabilities of every document under a model trained on nine tenths of them."""
     docs = table(spark, sf_dir, "documents")
     held_out = F.coalesce(id_remainder(10) == 0, F.lit(False))
-    found = scoring.score_texts(docs, ~held_out)
+    found = scoring.score_texts(docs, ~held_out, group="lang")
     return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
 
 
