@@ -9,14 +9,16 @@ meet. How many segments a band of sizes gets is chosen by cost: as few as
 possible, since fuller segments are rarer, but enough that every set of the
 band fills the number it needs.
 
-Sets that meet are compared exactly. A group that meets in one segment is first
-compared with one member; only members still in different components after
-that are compared with further ones, so a large group of copies costs rows in
-proportion to its size.
+Sets that meet in a segment are a group. Its members are first compared with one
+of them, which joins most copies. Only in groups that still lie in different
+components are the others compared, in tiles, by sketches that show most pairs
+to be too far apart. What is left is compared exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -32,8 +34,11 @@ SHINGLE = 5
 #: Mean shingles in a segment for the largest sets of a band, where a band has no set that needs more segments.
 FILL = 2.3
 
-#: Rounds in which a group is compared with one of its members, before all its open pairs are.
-STAR_ROUNDS = 4
+#: Bits of a sketch that bounds from below how far two sets are apart.
+SKETCH = 2048
+
+#: Members on each side of a tile in which a large group is compared.
+TILE = 512
 
 
 def bands(size: int) -> list[int]:
@@ -76,10 +81,15 @@ def set_key(shingles: np.ndarray) -> int | None:
 
 
 def shingle_summary(docs: DataFrame, text: str, carry: list[str], run: int = SHINGLE) -> DataFrame:
-    """``n_shingles``, ``set_key`` (equal for equal sets) and the ``levels`` that each band needs."""
+    """``n_shingles``, ``set_key`` (equal for equal sets), ``sketch``, and the ``levels`` that each band needs."""
     levels = T.ArrayType(T.StructType([T.StructField("band", T.LongType()), T.StructField("level", T.LongType())]))
     added = T.StructType(
-        [T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.LongType()), T.StructField("levels", levels)]
+        [
+            T.StructField("n_shingles", T.LongType()),
+            T.StructField("set_key", T.LongType()),
+            T.StructField("sketch", T.ArrayType(T.LongType())),
+            T.StructField("levels", levels),
+        ]
     )
 
     def compute(texts: list[str | None]) -> list[pa.Array]:
@@ -87,63 +97,168 @@ def shingle_summary(docs: DataFrame, text: str, carry: list[str], run: int = SHI
         keys = [set_key(s) for s in sets]
         need = [[{"band": b, "level": least_level(s, b)} for b in bands(len(s))] if len(s) else [] for s in sets]
         kind = pa.list_(pa.struct([("band", pa.int64()), ("level", pa.int64())]))
-        return [pa.array([len(s) for s in sets], type=pa.int64()), pa.array(keys, type=pa.int64()), pa.array(need, type=kind)]
+        sizes = pa.array([len(s) for s in sets], type=pa.int64())
+        return [sizes, pa.array(keys, type=pa.int64()), _long_lists([parity_sketch(s) for s in sets]), pa.array(need, type=kind)]
 
     return append_columns(docs, text, added, compute, carry)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those ``pairs`` (a, b) whose sets share at least ``percent`` of their union."""
-    left = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("_b"))
-    right = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("_a"))
-    shared = F.size(F.array_intersect("_a", "_b"))
-    union = F.size("_a") + F.size("_b") - shared
-    return pairs.join(left, "b").join(right, "a").where(100 * shared >= percent * union).select("a", "b")
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH`` buckets of shingles, one bit: whether their number is odd."""
+    counts = np.bincount((shingles & np.uint64(SKETCH - 1)).astype(np.int64), minlength=SKETCH)
+    return np.packbits((counts & 1).astype(bool)).view(np.uint64)
+
 
+def _possible_pairs(keys: np.ndarray, sizes: np.ndarray, components: np.ndarray, second: np.ndarray, sketches: np.ndarray, percent: int) -> tuple:
+    """Pairs of a tile in different components that can still be similar.
+
+    Sets differ at least in as many shingles as their sketches differ in bits.
+    """
+    left, right = (np.flatnonzero(~second), np.flatnonzero(second)) if second.any() else (np.arange(len(keys)),) * 2
+    out = []
+    for i in left:
+        others = right[(components[right] != components[i]) & (keys[right] != keys[i])]
+        if not second.any():
+            others = others[others > i]
+        apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        # With s shared and d apart: s + s + d = both sizes, and s >= percent of s + d.
+        others = others[(100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[i])]
+        out.append(np.stack([np.full(len(others), i), others]))
+    i, j = np.concatenate(out, axis=1) if out else np.zeros((2, 0), dtype=np.int64)
+    return np.minimum(keys[i], keys[j]), np.maximum(keys[i], keys[j])
+
+
+def _pairs_of_tiles(groups: DataFrame, percent: int) -> DataFrame:
+    """Possible pairs (a, b) of all groups; a large group is compared in tiles of bounded size."""
+    group = Window.partitionBy("signature")
+    blocks = F.ceil(F.count("*").over(group) / TILE)
+    each = groups.withColumn("_blocks", blocks).withColumn("_block", F.pmod(F.xxhash64("set_key"), F.col("_blocks")))
+    tiles = each.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))).select(
+        "signature",
+        F.least("_block", "_other").alias("row"),
+        F.greatest("_block", "_other").alias("column"),
+        "set_key",
+        "n_shingles",
+        "component",
+        (F.col("_block") > F.col("_other")).alias("second"),
+        "sketch",
+    )
 
-def _candidates(groups: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Pairs of a group that lie in different components: with one member, or all of them."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(table: pa.Table, start: int, end: int) -> tuple:
+            part = table.slice(start, end - start)
+            sketches = part["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(end - start, -1)
+            columns = (part[c].to_numpy() for c in ("set_key", "n_shingles", "component", "second"))
+            return _possible_pairs(*columns, sketches, percent)
+
+        def batch_of(found: list[tuple]) -> pa.RecordBatch:
+            a, b = np.unique(np.concatenate([np.stack(f) for f in found] or [np.zeros((2, 0), np.int64)], axis=1), axis=1)
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            rest = table if rest is None else pa.concat_tables([rest, table])
+            keys = np.stack([rest[c].to_numpy() for c in ("signature", "row", "column")])
+            cuts = [0, *(np.flatnonzero((np.diff(keys, axis=1) != 0).any(axis=0)) + 1).tolist()]
+            yield batch_of([pairs(rest, x, y) for x, y in zip(cuts, cuts[1:], strict=False)])
+            rest = rest.slice(cuts[-1])  # the last tile may go on in the next batch
+        if rest is not None and rest.num_rows:
+            yield batch_of([pairs(rest, 0, rest.num_rows)])
+
+    key = ["signature", "row", "column"]
+    return tiles.repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a long, b long").distinct()
+
+
+def _pairs_with_hub(groups: DataFrame, percent: int) -> DataFrame:
+    """Possible pairs (a, b) of every member of a group with the one that has the smallest key."""
     member = F.struct("set_key", "n_shingles", "component")
-    if every:
-        paired = groups.join(groups.select("signature", member.alias("_hub")), "signature")
-    else:
-        paired = groups.withColumn("_hub", F.min(member).over(Window.partitionBy("signature")))
+    paired = groups.withColumn("_hub", F.min(member).over(Window.partitionBy("signature")))
     sizes = F.col("n_shingles"), F.col("_hub.n_shingles")
     return (
         paired.where(F.col("_hub.component") != F.col("component"))
         .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-        .select(F.least("_hub.set_key", "set_key").alias("a"), F.greatest("_hub.set_key", "set_key").alias("b"))
+        .select(
+            F.least("_hub.set_key", "set_key").alias("a"), F.greatest("_hub.set_key", "set_key").alias("b"), (sizes[0] + sizes[1]).alias("sizes")
+        )
         .distinct()
     )
 
 
-def linked_sets(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Components of the sets in ``groups`` (signature, set_key, n_shingles) under similarity; None without a link."""
-    links = tried = components = None
-    open_groups = groups.withColumn("component", F.col("set_key"))
-    for turn in range(STAR_ROUNDS + 1):
-        pairs = _candidates(open_groups, percent, every=turn == STAR_ROUNDS)
-        pairs = staged(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        tried = pairs if tried is None else tried.union(pairs)
-        found = staged(_similar(pairs, sets, percent), "links")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            components = connected_components(links).withColumnRenamed("id", "set_key")
-        if turn == STAR_ROUNDS:
-            break
-        # The member just compared has met its whole group; the others go on where components still differ.
-        group = Window.partitionBy("signature")
-        rest = open_groups.withColumn("_hub", F.min(F.struct("set_key", "n_shingles")).over(group))
-        rest = rest.where(F.col("_hub.set_key") != F.col("set_key")).drop("_hub", "component")
-        if components is None:
-            rest = rest.withColumn("component", F.col("set_key"))
-        else:
-            rest = rest.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-        rest = rest.withColumn("_low", F.min("component").over(group)).withColumn("_high", F.max("component").over(group))
-        open_groups = staged(rest.where("_low != _high").drop("_low", "_high"), "open_groups")
-        if open_groups.isEmpty():
-            break
-    return components
+class ShingleStore:
+    """Reads the shingles of chosen texts again when pairs are compared exactly.
+
+    A bitmap of fixed size marks the wanted documents, so texts that nobody
+    asks for are passed over and no text is shuffled.
+    """
+
+    MARKS = 1 << 23
+
+    def __init__(self, docs: DataFrame, classes: DataFrame, run: int):
+        self.docs, self.classes, self.run = docs, classes, run
+
+    def of(self, keys: DataFrame) -> DataFrame:
+        """``set_key`` and ``shingles`` of at least the sets in ``keys``."""
+        place = F.pmod(F.xxhash64("least_id"), F.lit(self.MARKS))
+        marks = (
+            self.classes.join(keys, "set_key", "left_semi")
+            .groupBy(F.bitmap_bucket_number(place + 1).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place + 1)).alias("bits"))
+            .collect()
+        )
+        wanted = np.zeros(self.MARKS, dtype=bool)
+        for r in marks:
+            bits = np.unpackbits(np.frombuffer(bytes(r.bits), dtype=np.uint8), bitorder="little")
+            wanted[(r.bucket - 1) * len(bits) : r.bucket * len(bits)] = bits
+        packed, run = np.packbits(wanted).tobytes(), self.run
+
+        def keep(texts: list[str | None], places: list[int]) -> list[pa.Array]:
+            chosen = [t if packed[at >> 3] >> (7 - (at & 7)) & 1 else None for t, at in zip(texts, places, strict=True)]
+            sets = shingle_sets(chosen, run)
+            return [pa.array([set_key(s) for s in sets], type=pa.int64()), _long_lists(sets)]
+
+        docs = self.docs.withColumn("_place", F.pmod(F.xxhash64("id"), F.lit(self.MARKS)))
+        found = append_columns(docs, "text", keyed("shingles"), keep, [], ["_place"]).where("set_key IS NOT NULL")
+        return staged(found.dropDuplicates(["set_key"]), "sets")
+
+
+def keyed(name: str) -> T.StructType:
+    return T.StructType([T.StructField("set_key", T.LongType()), T.StructField(name, T.ArrayType(T.LongType()))])
+
+
+def _similar(pairs: DataFrame, store: ShingleStore, percent: int) -> DataFrame:
+    """Those ``pairs`` (a, b) whose sets share at least ``percent`` of their union."""
+    sets = store.of(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct())
+    left = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("_b"))
+    right = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("_a"))
+    shared = F.size(F.array_intersect("_a", "_b"))
+    union = F.size("_a") + F.size("_b") - shared
+    return pairs.join(left, "b").join(right, "a").where(100 * shared >= percent * union).select("a", "b")
+
+
+def linked_sets(groups: DataFrame, classes: DataFrame, store: ShingleStore, percent: int) -> DataFrame | None:
+    """Components of the sets that meet in ``groups`` (signature, set_key, n_shingles); None without a link."""
+    sketches = classes.select("set_key", "sketch")
+    one, other = sketches.toDF("a", "_one"), sketches.toDF("b", "_other")
+    bits = F.aggregate(F.zip_with("_one", "_other", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    hubs = _pairs_with_hub(groups.withColumn("component", F.col("set_key")), percent).join(one, "a").join(other, "b")
+    hubs = staged(hubs.where((100 + percent) * bits <= (100 - percent) * F.col("sizes")).select("a", "b"), "pairs")
+    links = staged(_similar(hubs, store, percent), "links")
+    components = None if links.isEmpty() else connected_components(links).withColumnRenamed("id", "set_key")
+
+    # Groups that still lie in several components are compared member by member.
+    group = Window.partitionBy("signature")
+    if components is None:
+        rest = groups.withColumn("component", F.col("set_key"))
+    else:
+        rest = groups.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    rest = rest.withColumn("_low", F.min("component").over(group)).withColumn("_high", F.max("component").over(group))
+    rest = rest.where("_low != _high").drop("_low", "_high").join(sketches, "set_key")
+    pairs = _pairs_of_tiles(rest, percent).join(hubs, ["a", "b"], "left_anti")
+    found = staged(_similar(staged(pairs, "pairs"), store, percent), "links")
+    if found.isEmpty():
+        return components
+    return connected_components(links.union(found)).withColumnRenamed("id", "set_key")
 
 
 def near_duplicates(
@@ -164,7 +279,7 @@ def near_duplicates(
     narrow = docs.select(F.col(quoted(document_id)).alias("id"), F.col(quoted(text)).alias("text"))
     summary = staged(shingle_summary(narrow, "text", ["id"], run), "shingles")
     classes = staged(
-        summary.where("set_key IS NOT NULL").groupBy("set_key", "n_shingles").agg(F.min("id").alias("least_id")), "classes"
+        summary.where("set_key IS NOT NULL").groupBy("set_key", "n_shingles").agg(F.min("id").alias("least_id"), F.first("sketch").alias("sketch")), "classes"
     )
     needed = summary.select(F.explode("levels").alias("l")).groupBy("l.band").agg(F.max("l.level").alias("level"))
     levels = {r.band: r.level for r in needed.collect()}  # one row per octave of set sizes
@@ -174,23 +289,13 @@ def near_duplicates(
         rows = [np.concatenate([signatures(s, b, levels[b]) for b in bands(len(s))]) if len(s) else s for s in sets]
         return [pa.array([set_key(s) for s in sets], type=pa.int64()), _long_lists(rows)]
 
-    def keep(texts: list[str | None]) -> list[pa.Array]:
-        sets = shingle_sets(texts, run)
-        return [pa.array([set_key(s) for s in sets], type=pa.int64()), _long_lists(sets)]
-
-    def keyed(name: str) -> T.StructType:
-        return T.StructType([T.StructField("set_key", T.LongType()), T.StructField(name, T.ArrayType(T.LongType()))])
-
-    # One text of every class: the others have the same shingles.
-    first = narrow.join(classes.select("least_id").distinct(), F.col("id").eqNullSafe(F.col("least_id")), "left_semi")
-    index = append_columns(first, "text", keyed("signatures"), sign, []).select("set_key", F.explode("signatures").alias("signature"))
+    # Copies of a text meet as one, for their keys are equal.
+    index = append_columns(narrow, "text", keyed("signatures"), sign, []).select("set_key", F.explode("signatures").alias("signature"))
     group = Window.partitionBy("signature")
     meeting = index.withColumn("_low", F.min("set_key").over(group)).withColumn("_high", F.max("set_key").over(group))
-    meeting = staged(meeting.where("_low != _high").select("signature", "set_key"), "meetings")
-    groups = staged(meeting.join(classes.select("set_key", "n_shingles"), "set_key").distinct(), "groups")
-    met = classes.join(groups.select("set_key").distinct(), "set_key", "left_semi").select("least_id").distinct()
-    sets = append_columns(narrow.join(met, F.col("id").eqNullSafe(F.col("least_id")), "left_semi"), "text", keyed("shingles"), keep, [])
-    components = linked_sets(groups, staged(sets.dropDuplicates(["set_key"]), "sets"), percent)
+    meeting = staged(meeting.where("_low != _high").select("signature", "set_key").distinct(), "meetings")
+    groups = staged(meeting.join(classes.select("set_key", "n_shingles"), "set_key"), "groups")
+    components = linked_sets(groups, classes, ShingleStore(narrow, classes, run), percent)
     if components is None:
         named = classes.withColumnRenamed("least_id", "component_id")
     else:
