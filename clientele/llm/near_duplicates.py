@@ -128,7 +128,7 @@ def _possible_pairs(keys: np.ndarray, sizes: np.ndarray, components: np.ndarray,
     return np.minimum(keys[i], keys[j]), np.maximum(keys[i], keys[j])
 
 
-def _pairs_of_tiles(groups: DataFrame, percent: int) -> DataFrame:
+def _pairs_of_tiles(groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Possible pairs (a, b) of all groups; a large group is compared in tiles of bounded size."""
     group = Window.partitionBy("signature")
     blocks = F.ceil(F.count("*").over(group) / TILE)
@@ -141,7 +141,6 @@ def _pairs_of_tiles(groups: DataFrame, percent: int) -> DataFrame:
         "n_shingles",
         "component",
         (F.col("_block") > F.col("_other")).alias("second"),
-        "sketch",
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +166,7 @@ def _pairs_of_tiles(groups: DataFrame, percent: int) -> DataFrame:
             yield batch_of([pairs(rest, 0, rest.num_rows)])
 
     key = ["signature", "row", "column"]
-    return tiles.repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a long, b long").distinct()
+    return tiles.join(sketches, "set_key").repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a long, b long").distinct()
 
 
 def _pairs_with_hub(groups: DataFrame, percent: int) -> DataFrame:
@@ -246,15 +245,16 @@ def linked_sets(groups: DataFrame, classes: DataFrame, store: ShingleStore, perc
     links = staged(_similar(hubs, store, percent), "links")
     components = None if links.isEmpty() else connected_components(links).withColumnRenamed("id", "set_key")
 
-    # Groups that still lie in several components are compared member by member.
+    # The hub has met all of its group. Where the others still lie in several components, they are compared too.
     group = Window.partitionBy("signature")
+    groups = groups.withColumn("_hub", F.min("set_key").over(group)).where("set_key != _hub").drop("_hub")
     if components is None:
         rest = groups.withColumn("component", F.col("set_key"))
     else:
         rest = groups.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     rest = rest.withColumn("_low", F.min("component").over(group)).withColumn("_high", F.max("component").over(group))
-    rest = rest.where("_low != _high").drop("_low", "_high").join(sketches, "set_key")
-    pairs = _pairs_of_tiles(rest, percent).join(hubs, ["a", "b"], "left_anti")
+    rest = rest.where("_low != _high").drop("_low", "_high")
+    pairs = _pairs_of_tiles(rest, sketches, percent).join(hubs, ["a", "b"], "left_anti")
     found = staged(_similar(staged(pairs, "pairs"), store, percent), "links")
     if found.isEmpty():
         return components
