@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,8 +34,9 @@ SHINGLE = 5
 #: Mean shingles in a segment for the largest sets of a band, where a band has no set that needs more segments.
 FILL = 2.3
 
-#: Bits of a sketch that bounds from below how far two sets are apart.
+#: Bits of a sketch that bounds from below how far two sets are apart: of all sets, and of the few that are read again.
 SKETCH = 2048
+FINE_SKETCH = 16384
 
 #: Members on each side of a tile in which a large group is compared.
 TILE = 512
@@ -103,9 +104,9 @@ def shingle_summary(docs: DataFrame, text: str, carry: list[str], run: int = SHI
     return append_columns(docs, text, added, compute, carry)
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """For each of ``SKETCH`` buckets of shingles, one bit: whether their number is odd."""
-    counts = np.bincount((shingles & np.uint64(SKETCH - 1)).astype(np.int64), minlength=SKETCH)
+def parity_sketch(shingles: np.ndarray, bits: int = SKETCH) -> np.ndarray:
+    """For each of ``bits`` buckets of shingles, one bit: whether their number is odd."""
+    counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(bool)).view(np.uint64)
 
 
@@ -197,7 +198,7 @@ class ShingleStore:
         self.docs, self.classes, self.run = docs, classes, run
 
     def of(self, keys: DataFrame) -> DataFrame:
-        """``set_key`` and ``shingles`` of at least the sets in ``keys``."""
+        """``set_key``, ``fine`` sketch and ``shingles`` of at least the sets in ``keys``."""
         place = F.pmod(F.xxhash64("least_id"), F.lit(self.MARKS))
         marks = (
             self.classes.join(keys, "set_key", "left_semi")
@@ -214,10 +215,13 @@ class ShingleStore:
         def keep(texts: list[str | None], places: list[int]) -> list[pa.Array]:
             chosen = [t if packed[at >> 3] >> (7 - (at & 7)) & 1 else None for t, at in zip(texts, places, strict=True)]
             sets = shingle_sets(chosen, run)
-            return [pa.array([set_key(s) for s in sets], type=pa.int64()), _long_lists(sets)]
+            fine = _long_lists([parity_sketch(s, FINE_SKETCH) if len(s) else s for s in sets])
+            return [pa.array([set_key(s) for s in sets], type=pa.int64()), fine, _long_lists(sets)]
 
+        longs = T.ArrayType(T.LongType())
+        added = T.StructType([T.StructField("set_key", T.LongType()), T.StructField("fine", longs), T.StructField("shingles", longs)])
         docs = self.docs.withColumn("_place", F.pmod(F.xxhash64("id"), F.lit(self.MARKS)))
-        found = append_columns(docs, "text", keyed("shingles"), keep, [], ["_place"]).where("set_key IS NOT NULL")
+        found = append_columns(docs, "text", added, keep, [], ["_place"]).where("set_key IS NOT NULL")
         return staged(found.dropDuplicates(["set_key"]), "sets")
 
 
@@ -225,23 +229,31 @@ def keyed(name: str) -> T.StructType:
     return T.StructType([T.StructField("set_key", T.LongType()), T.StructField(name, T.ArrayType(T.LongType()))])
 
 
+def _bits_apart(one: str, other: str) -> Column:
+    differing = F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differing, F.lit(0), lambda total, n: total + n)
+
+
 def _similar(pairs: DataFrame, store: ShingleStore, percent: int) -> DataFrame:
     """Those ``pairs`` (a, b) whose sets share at least ``percent`` of their union."""
     sets = store.of(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct())
-    left = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("_b"))
-    right = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("_a"))
+    sketches = sets.select("set_key", F.size("shingles").alias("n"), "fine")
+    near = pairs.join(sketches.toDF("b", "_m", "_other"), "b").join(sketches.toDF("a", "_n", "_one"), "a")
+    near = near.where((100 + percent) * _bits_apart("_one", "_other") <= (100 - percent) * (F.col("_n") + F.col("_m")))
+    near = staged(near.select("a", "b"), "near_pairs")
+    whole = sets.select("set_key", "shingles")
     shared = F.size(F.array_intersect("_a", "_b"))
     union = F.size("_a") + F.size("_b") - shared
-    return pairs.join(left, "b").join(right, "a").where(100 * shared >= percent * union).select("a", "b")
+    compared = near.join(whole.toDF("b", "_b"), "b").join(whole.toDF("a", "_a"), "a")
+    return compared.where(100 * shared >= percent * union).select("a", "b")
 
 
 def linked_sets(groups: DataFrame, classes: DataFrame, store: ShingleStore, percent: int) -> DataFrame | None:
     """Components of the sets that meet in ``groups`` (signature, set_key, n_shingles); None without a link."""
     sketches = classes.select("set_key", "sketch")
     one, other = sketches.toDF("a", "_one"), sketches.toDF("b", "_other")
-    bits = F.aggregate(F.zip_with("_one", "_other", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
     hubs = _pairs_with_hub(groups.withColumn("component", F.col("set_key")), percent).join(one, "a").join(other, "b")
-    hubs = staged(hubs.where((100 + percent) * bits <= (100 - percent) * F.col("sizes")).select("a", "b"), "pairs")
+    hubs = staged(hubs.where((100 + percent) * _bits_apart("_one", "_other") <= (100 - percent) * F.col("sizes")).select("a", "b"), "pairs")
     links = staged(_similar(hubs, store, percent), "links")
     components = None if links.isEmpty() else connected_components(links).withColumnRenamed("id", "set_key")
 
