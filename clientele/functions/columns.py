@@ -63,7 +63,7 @@ def title_case(c: Column | str) -> Column:
 
 def epoch_seconds(c: Column | str) -> Column:
     """Whole seconds since 1970-01-01 of a ``timestamp_ntz``, free of the session zone."""
-    return F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), col_of(c))
+    return (col_of(c) - F.expr(_EPOCH_NTZ)).cast("interval second").cast("bigint")
 
 
 def hour_boundaries(start: Column | str, end: Column | str) -> Column:

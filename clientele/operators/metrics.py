@@ -34,11 +34,9 @@ def _mean(col: str) -> Column:
 
 #: The metric catalog: name -> aggregate over one row per customer.
 METRICS: dict[str, Callable[[], Column]] = {
-    "total_customers": lambda: F.count_distinct("customer_id"),
-    "active_customers": lambda: F.count_distinct(F.when(c("is_active"), c("customer_id"))),
-    "high_risk_customer_count": lambda: F.count_distinct(
-        F.when(c("risk_tier") == "HIGH", c("customer_id"))
-    ),
+    "total_customers": lambda: F.count("customer_id"),
+    "active_customers": lambda: F.count_if(c("is_active")),
+    "high_risk_customer_count": lambda: F.count_if(c("risk_tier") == "HIGH"),
     "total_revenue": lambda: as_money(F.sum("total_revenue")),
     "revenue_last_30d": lambda: as_money(F.sum("revenue_last_30d")),
     "revenue_last_90d": lambda: as_money(F.sum("revenue_last_90d")),
@@ -130,7 +128,7 @@ def metrics_by_last_order_day(profile: DataFrame, spine: DataFrame | None = None
     )
     if spine is None:
         return agg
-    return spine.select(F.col("date_day").alias("metric_day")).join(agg, "metric_day", "left").select(
+    return spine.select(F.col("date_day").alias("metric_day")).join(agg, "metric_day", "full").select(
         "metric_day",
         F.coalesce("total_customers", F.lit(0)).alias("total_customers"),
         F.coalesce("total_revenue", F.lit(0)).cast("decimal(38,2)").alias("total_revenue"),
@@ -141,17 +139,18 @@ def metrics_by_last_order_day(profile: DataFrame, spine: DataFrame | None = None
 def metrics_by_time(
     profile: DataFrame,
     grain: str = "month",
-    spine: DataFrame | None = None,
+    fill_gaps: bool = False,
     time_col: str = "last_order_date",
 ) -> DataFrame:
     """Customers, revenue and mean value score by the ``grain`` period of ``time_col``.
 
-    ``grain`` is ``day``, ``week``, ``month``, ``quarter`` or ``year``. With a
-    calendar ``spine`` (column ``date_day``), every period between the first and
-    the last period present appears, empty ones with zero counts; customers
-    without a date keep their own null-period row.
+    ``grain`` is ``day``, ``week``, ``month``, ``quarter`` or ``year``. With
+    ``fill_gaps`` every period between the first and the last one present
+    appears, empty ones with zero counts; customers without a date keep their
+    own null-period row.
     """
-    if grain not in ("day", "week", "month", "quarter", "year"):
+    steps = {"day": "1 DAY", "week": "7 DAY", "month": "1 MONTH", "quarter": "3 MONTH", "year": "1 YEAR"}
+    if grain not in steps:
         raise ValueError(f"unknown grain: {grain}")
     period = F.to_date(F.date_trunc(grain, F.col(time_col)))
     agg = profile.groupBy(period.alias("period_start")).agg(
@@ -159,16 +158,10 @@ def metrics_by_time(
         as_money(F.sum("total_revenue")).alias("total_revenue"),
         _mean("customer_value_score").alias("avg_customer_value_score"),
     )
-    if spine is None:
+    if not fill_gaps:
         return agg
     bounds = agg.agg(F.min("period_start").alias("_lo"), F.max("period_start").alias("_hi"))
-    periods = (
-        spine.select(F.to_date(F.date_trunc(grain, F.col("date_day"))).alias("period_start"))
-        .distinct()
-        .crossJoin(F.broadcast(bounds))
-        .where(F.col("period_start").between(F.col("_lo"), F.col("_hi")))
-        .select("period_start")
-    )
+    periods = bounds.select(F.explode(F.expr(f"sequence(_lo, _hi, INTERVAL {steps[grain]})")).alias("period_start"))
     filled = periods.join(agg, "period_start", "left").select(
         "period_start",
         F.coalesce("total_customers", F.lit(0)).cast("bigint").alias("total_customers"),
@@ -225,12 +218,12 @@ SEMANTIC_DIMENSIONS = (
 
 SEMANTIC_FACTS = (
     "total_orders", "total_revenue", "avg_order_value", "max_order_value", "orders_last_90d",
-    "orders_last_30d", "revenue_last_90d", "revenue_last_30d", "discount_ratio", "promo_orders",
+    "orders_last_30d", "revenue_last_90d", "revenue_last_30d", "discount_ratio", "return_rate",
     "total_sessions", "sessions_last_30d", "cart_abandon_rate", "cart_to_purchase_rate",
     "total_campaigns_received", "email_open_rate", "email_click_rate", "email_conversion_rate",
-    "total_transactions", "failed_txn_rate", "chargeback_rate", "unique_cards_30d",
+    "campaigns_converted", "failed_txn_rate", "chargeback_rate", "chargeback_count",
     "fraud_signal_count", "customer_value_score", "churn_risk_score", "personalization_score",
-    "category_entropy", "avg_price_point", "tenure_days",
+    "recency_days", "avg_session_duration_seconds", "refund_rate",
 )
 
 SEMANTIC_METRICS: dict[str, Callable[[], Column]] = {

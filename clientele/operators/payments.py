@@ -127,21 +127,21 @@ def rapid_repeat_counts(txns: DataFrame, gap_seconds: int = RAPID_REPEAT_SECONDS
     Only the first payment of a slot needs its predecessor, which is the latest
     payment of the customer's previous non-empty slot. Slot statistics are a
     partial aggregate, and the remaining window runs over at most one row per
-    active slot of a customer, not one row per payment.
+    active slot of a customer, not one row per payment. Payments without a time
+    count nothing, but their customers get a row.
     """
     secs = epoch_seconds("transaction_date")
     slots = (
-        txns.where(F.col("transaction_date").isNotNull())
-        .select("customer_id", secs.alias("_s"))
+        txns.select("customer_id", secs.alias("_s"))
         .groupBy("customer_id", F.floor(F.col("_s") / gap_seconds).alias("_slot"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_s").alias("_first"), F.max("_s").alias("_last"))
+        .agg(F.count("_s").alias("_n"), F.min("_s").alias("_first"), F.max("_s").alias("_last"))
     )
     w = Window.partitionBy("customer_id").orderBy("_slot")
     prev_last = F.lag("_last").over(w)
     return (
         slots.select(
             "customer_id",
-            (F.col("_n") - 1).alias("_inside"),
+            F.greatest(F.col("_n") - 1, F.lit(0)).alias("_inside"),
             F.when((F.col("_first") - prev_last) < gap_seconds, 1).otherwise(0).alias("_edge"),
         )
         .groupBy("customer_id")

@@ -499,7 +499,7 @@ def metrics_by_last_order_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_last_order_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cohorts by last order, every calendar month between the first and last present."""
-    return metrics.metrics_by_time(_build(spark, data_dir).profile, "month", segments.date_spine(spark))
+    return metrics.metrics_by_time(_build(spark, data_dir).profile, "month", fill_gaps=True)
 
 
 def semantic_view_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

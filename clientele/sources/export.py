@@ -11,12 +11,12 @@ from clientele.functions.columns import ntz
 
 
 def export_kpis(summary: DataFrame, breakdowns: DataFrame, path: str, as_of: datetime) -> DataFrame:
-    """Write one JSON document: the stamp, the scalar KPIs and the label/value lists.
+    """Write one JSON document: the stamp, the scalar KPIs and the label/value lists, all at top level.
 
     Breakdown lists are built with ``collect_list`` per breakdown; each holds
     one entry per group label, so the document's size is bounded by the number
     of tiers, bands and channels, not by the number of customers. Decimals are
-    written as numbers. Returns the one-row ``document`` table that was written.
+    written as numbers, and a KPI without a value as null. Returns the one-row ``document`` table that was written.
     """
     lists = breakdowns.groupBy("breakdown").agg(
         F.array_sort(F.collect_list(F.struct("position", "label", "value"))).alias("_items")
@@ -26,15 +26,12 @@ def export_kpis(summary: DataFrame, breakdowns: DataFrame, path: str, as_of: dat
             "items"
         ),
     )
-    as_map = lists.agg(F.map_from_entries(F.collect_list(F.struct("breakdown", "items"))).alias("_lists"))
-    scalars = summary.select(
-        F.struct(*[F.col(c).cast("double").alias(c) for c in summary.columns]).alias("_kpis")
-    )
+    # One column per breakdown: the names are a fixed catalog.
+    by_name = lists.groupBy().pivot("breakdown").agg(F.first("items"))
+    scalars = summary.select(*[F.col(c).cast("double").alias(c) for c in summary.columns])
     stamp = F.date_format(ntz(as_of), "yyyy-MM-dd HH:mm 'UTC'")
-    doc = scalars.crossJoin(as_map).select(
-        F.to_json(
-            F.struct(stamp.alias("updated_at"), F.col("_kpis.*"), F.col("_lists").alias("breakdowns"))
-        ).alias("document")
+    doc = scalars.crossJoin(by_name).select(
+        F.to_json(F.struct(stamp.alias("updated_at"), "*"), {"ignoreNullFields": "false"}).alias("document")
     )
     doc.coalesce(1).write.mode("overwrite").text(path)
     return doc.sparkSession.read.text(path).select(F.col("value").alias("document"))

@@ -45,7 +45,8 @@ def pick(values: list[str], seed: int, salt: str) -> Column:
 
 def key(prefix: str, col: Column | str, width: int = 10) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.concat(F.lit(prefix), F.lpad(c.cast("string"), width, "0"))
+    digits = c.cast("string")
+    return F.concat(F.lit(prefix), F.when(F.length(digits) >= width, digits).otherwise(F.lpad(digits, width, "0")))
 
 
 def money(seed: int, salt: str, lo_cents: int, hi_cents: int, scale: str = "decimal(12,2)") -> Column:

@@ -44,8 +44,8 @@ def test_kpi_export_document(spark, sf001, tmp_path):
     doc = json.loads(export_kpis(metrics.kpi_summary(b.profile), metrics.kpi_breakdowns(b.profile),
                                  str(tmp_path / "kpi"), b.as_of).first().document)
     assert doc["updated_at"] == "2026-01-01 06:00 UTC"
-    assert len(doc["breakdowns"]) == 12
-    assert sum(1 for k, v in doc.items() if k not in ("updated_at", "breakdowns")) == 18
-    tiers = doc["breakdowns"]["total_customers_by_loyalty_tier"]
+    assert sum(isinstance(v, list) for v in doc.values()) == 12
+    assert sum(not isinstance(v, list) for v in doc.values()) == 19
+    tiers = doc["total_customers_by_loyalty_tier"]
     assert [t["value"] for t in tiers] == sorted((t["value"] for t in tiers), reverse=True)
     assert sum(t["value"] for t in tiers) == doc["total_customers"]

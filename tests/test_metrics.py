@@ -24,7 +24,7 @@ def test_unknown_metric_or_dimension_is_rejected(spark, sf001):
 
 def test_monthly_cohorts_fill_every_month_and_keep_all_customers(spark, sf001):
     profile = CustomerBuild(spark, sf001).profile.cache()
-    out = metrics.metrics_by_time(profile, "month", date_spine(spark)).collect()
+    out = metrics.metrics_by_time(profile, "month", fill_gaps=True).collect()
     months = sorted(r.period_start for r in out if r.period_start is not None)
     assert months == sorted(set(months))
     for a, b in zip(months, months[1:]):
