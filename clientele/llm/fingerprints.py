@@ -27,8 +27,8 @@ def words(text: Column) -> Column:
 def anchors(text: Column, run: int = RUN, inner: int = INNER) -> Column:
     """Closed syncmers of ``text``: an array of ``at`` (word position) and ``hash``, in order.
 
-    A text with fewer than ``run`` words has one anchor, the hash of all its
-    words; so does one without words.
+    A text in which no run is chosen, as in those with fewer than ``run`` words
+    or none, has one anchor: the hash of all its words.
     """
     last = run - inner
 
@@ -50,7 +50,12 @@ def anchors(text: Column, run: int = RUN, inner: int = INNER) -> Column:
         return bound(hashes, pick)
 
     whole = lambda word: F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(F.array_join(word, " ")).alias("hash")))
-    return bound(words(text), lambda word: F.when(F.size(word) < run, whole(word)).otherwise(chosen(word)))
+
+    def found(word: Column) -> Column:
+        some = F.when(F.size(word) >= run, chosen(word))
+        return bound(some, lambda a: F.when(F.size(a) > 0, a).otherwise(whole(word)))
+
+    return bound(words(text), found)
 
 
 def fingerprint(found: Column) -> Column:
