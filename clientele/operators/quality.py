@@ -189,6 +189,16 @@ def segment_catalog_violations(spark: SparkSession, segments: DataFrame, expecte
     return dup.unionByName(missing)
 
 
+def stored_catalog_findings(catalogs: DataFrame, expected: int = 6) -> DataFrame:
+    """Segment ids that a stored catalog holds more than once, or lacks (``row_count`` 0)."""
+    counts = catalogs.groupBy("catalog_id", "segment_id").agg(F.count("*").alias("row_count"))
+    wanted = F.sequence(F.lit(0).cast("bigint"), F.lit(expected - 1).cast("bigint"))
+    inside = F.when(F.col("segment_id").between(0, expected - 1), F.col("segment_id"))
+    missing = counts.groupBy("catalog_id").agg(F.array_except(wanted, F.collect_set(inside)).alias("_missing"))
+    missing = missing.select("catalog_id", F.explode("_missing").alias("segment_id"), F.lit(0).cast("bigint").alias("row_count"))
+    return counts.where("row_count > 1").unionByName(missing)
+
+
 def failure_log(null_counts: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """One audit failure record per required-field rule with nulls."""
     step = F.concat(F.lit("not_null_"), F.col("column_name"))

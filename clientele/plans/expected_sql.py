@@ -906,7 +906,47 @@ SELECT c_id, {", ".join(f"c_{x}" for x in _TRACKED)}, TIMESTAMP '2026-01-01 06:0
 FROM joined WHERE c_id IS NOT NULL AND (o_id IS NULL OR changed)"""
 
 #: Job name -> SQL of its expected result.
+CUSTOMER_HISTORY_CURRENT_SQL = """
+SELECT * EXCLUDE (valid_to) FROM customer_snapshots WHERE valid_to IS NULL
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY valid_from DESC NULLS LAST, scd_id DESC NULLS LAST) = 1"""
+
+LOYALTY_TIER_MIGRATION_SQL = """
+SELECT CAST(date_trunc('month', valid_from) AS DATE) AS month, from_tier, to_tier, count(*) AS moves,
+       count(DISTINCT customer_id) AS customers
+FROM (SELECT customer_id, valid_from, loyalty_tier AS to_tier, lag(loyalty_tier) OVER w AS from_tier, row_number() OVER w AS n
+      FROM customer_snapshots WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST, scd_id NULLS FIRST))
+WHERE n > 1 AND from_tier IS DISTINCT FROM to_tier GROUP BY ALL"""
+
+ORDERS_WITH_CUSTOMER_AS_OF_SQL = _with(STG_ORDERS_CTE) + """
+SELECT o.order_id, o.customer_id, o.order_date, o.net_revenue, s.scd_id, s.loyalty_tier, s.region, s.acquisition_channel, s.is_active
+FROM stg_orders o LEFT JOIN customer_snapshots s ON s.customer_id = o.customer_id AND s.valid_from <= o.order_date
+     AND (s.valid_to IS NULL OR s.valid_to > o.order_date)
+QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY s.valid_from DESC NULLS LAST, s.scd_id DESC NULLS LAST) = 1"""
+
+PRODUCT_RECOMMENDATIONS_SQL = _with(STG_ORDERS_CTE, STG_ORDER_ITEMS_CTE, STG_PRODUCTS_CTE).rstrip() + """,
+lines AS (SELECT DISTINCT order_id, customer_id, product_id FROM stg_orders JOIN stg_order_items USING (order_id)
+          WHERE NOT is_cancelled_or_returned AND product_id IS NOT NULL),
+together AS (SELECT a.product_id AS p, b.product_id AS q, count(*) AS n FROM lines a JOIN lines b USING (order_id)
+             WHERE a.product_id <> b.product_id GROUP BY ALL),
+bought AS (SELECT DISTINCT customer_id, product_id FROM lines WHERE customer_id IS NOT NULL)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY sum(n) DESC, q) AS INT) AS recommendation_rank,
+       q AS product_id, CAST(sum(n) AS BIGINT) AS score
+FROM bought JOIN together ON p = product_id
+WHERE q IN (SELECT product_id FROM stg_products WHERE is_active) AND (customer_id, q) NOT IN (SELECT (customer_id, product_id) FROM bought)
+GROUP BY customer_id, q QUALIFY recommendation_rank <= 10"""
+
+SEGMENT_CATALOG_CHECK_SQL = """
+SELECT catalog_id, segment_id, count(*) AS row_count FROM segment_catalog GROUP BY ALL HAVING count(*) > 1
+UNION ALL
+SELECT c.catalog_id, i.segment_id, 0 FROM (SELECT DISTINCT catalog_id FROM segment_catalog) c, range(6) i(segment_id)
+WHERE NOT EXISTS (SELECT 1 FROM segment_catalog s WHERE s.catalog_id IS NOT DISTINCT FROM c.catalog_id AND s.segment_id = i.segment_id)"""
+
 ORACLES: dict[str, str] = {
+    "customer_history_current": CUSTOMER_HISTORY_CURRENT_SQL,
+    "loyalty_tier_migration": LOYALTY_TIER_MIGRATION_SQL,
+    "orders_with_customer_as_of": ORDERS_WITH_CUSTOMER_AS_OF_SQL,
+    "product_recommendations": PRODUCT_RECOMMENDATIONS_SQL,
+    "segment_catalog_check": SEGMENT_CATALOG_CHECK_SQL,
     "clean_customers": CLEAN_CUSTOMERS_SQL,
     "clean_orders": CLEAN_ORDERS_SQL,
     "clean_order_items": CLEAN_ORDER_ITEMS_SQL,

@@ -20,11 +20,13 @@ from clientele.operators import (
     cleaning,
     features,
     graph,
+    history,
     metrics,
     ml,
     orders,
     payments,
     quality,
+    recommendations,
     sessions,
 )
 from clientele.plans.build import CustomerBuild, daily_build
@@ -497,6 +499,38 @@ def metrics_by_last_order_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metrics_by_last_order_day(_build(spark, data_dir).profile)
 
 
+def metrics_by_last_order_day_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for every day of the calendar, days without customers included."""
+    return metrics.metrics_by_last_order_day(_build(spark, data_dir).profile, segments.date_spine(spark))
+
+
+def customer_history_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open version of every customer in the stored history."""
+    return history.current_versions(RawTables(spark, data_dir).snapshots())
+
+
+def loyalty_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between loyalty tiers by month, from the stored customer history."""
+    return history.tier_moves(RawTables(spark, data_dir).snapshots())
+
+
+def orders_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with the customer's tier, region and channel of that time."""
+    b = _build(spark, data_dir)
+    return history.orders_as_of(b.orders, b.raw.snapshots())
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products per customer that are often ordered with what they have bought."""
+    b = _build(spark, data_dir)
+    return recommendations.recommend_products(b.orders, b.order_items, b.products)
+
+
+def segment_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicate and missing segment ids of every stored segment catalog."""
+    return quality.stored_catalog_findings(spark.read.parquet(f"{data_dir}/segment_catalog.parquet"))
+
+
 def metrics_by_last_order_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cohorts by last order, every calendar month between the first and last present."""
     return metrics.metrics_by_time(_build(spark, data_dir).profile, "month", fill_gaps=True)

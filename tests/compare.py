@@ -14,7 +14,7 @@ from clientele.sources.raw import RAW_TABLES
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in (*RAW_TABLES, "customer_snapshots"):
+    for name in (*RAW_TABLES, "customer_snapshots", "segment_catalog"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con.execute(sql).df()
 
