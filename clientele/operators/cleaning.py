@@ -14,6 +14,7 @@ validation anyway, and keeping them would make one task hold all of them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,6 +52,19 @@ def delivery_order(df: DataFrame, order_col: str = "_loaded_at") -> list[Column]
     ]
 
 
+def only_columns(raw: DataFrame, used: Sequence[str]) -> DataFrame:
+    """The feed with every column but ``used`` and the load columns null, so that a scan leaves them out.
+
+    The cleaners order equal deliveries by all columns and so read all of them.
+    A job that needs few cleaned columns passes its feed through here first;
+    cleaned columns that come from others are then null or hold their defaults.
+    """
+    kept = {*used, "_source_file", "_loaded_at"}
+    return raw.select(
+        *[F.col(f.name) if f.name in kept else F.lit(None).cast(f.dataType).alias(f.name) for f in raw.schema]
+    )
+
+
 def dedup_latest(df: DataFrame, key: str, order_col: str = "_loaded_at") -> DataFrame:
     """Keep the newest row per cleaned ``key``; rows with a null key are dropped."""
     w = Window.partitionBy("_key").orderBy(*delivery_order(df, order_col))

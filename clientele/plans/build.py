@@ -20,6 +20,7 @@ Plan notes for large inputs:
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import cached_property
 
@@ -42,8 +43,33 @@ from clientele.operators import (
 from clientele.sources.raw import RAW_TABLES, RawTables
 
 
+#: Raw columns behind the customer summaries, the profile and the feature tables. Feeds not listed are read whole.
+SUMMARY_READS: dict[str, tuple[str, ...]] = {
+    "raw_orders": (
+        "order_id", "customer_id", "order_date", "order_status", "total_amount", "discount_amount",
+        "payment_method", "channel", "promo_code",
+    ),
+    "raw_transactions": (
+        "transaction_id", "customer_id", "transaction_date", "amount", "payment_method", "card_bin",
+        "payment_status", "device_id", "geo_country", "geo_city", "is_international",
+    ),
+    "raw_clickstream": (
+        "event_id", "session_id", "customer_id", "event_timestamp", "event_type", "category",
+        "device_type", "channel", "dwell_time_seconds",
+    ),
+    "raw_campaigns": (
+        "campaign_response_id", "customer_id", "campaign_type", "sent_at", "opened_at", "clicked_at",
+        "converted_at", "unsubscribed_at", "conversion_amount",
+    ),
+}
+
+
 class CustomerBuild:
-    """Every table of a build, derived lazily from the raw feeds under ``raw_dir``."""
+    """Every table of a build, derived lazily from the raw feeds under ``raw_dir``.
+
+    ``reads`` names, per feed, the only raw columns to read, for jobs that need
+    few of the cleaned columns (see :func:`cleaning.only_columns`).
+    """
 
     def __init__(
         self,
@@ -52,12 +78,18 @@ class CustomerBuild:
         as_of: datetime | None = None,
         stage_dir: str | None = None,
         stage: frozenset[str] | None = None,
+        reads: Mapping[str, Sequence[str]] | None = None,
     ):
         self.spark = spark
         self.raw = RawTables(spark, raw_dir)
         self.clock: Clock = clock_for(spark, as_of)
         self.stage_dir = stage_dir.rstrip("/") if stage_dir else None
         self.stage = stage
+        self.reads = reads or {}
+
+    def feed(self, name: str) -> DataFrame:
+        raw = self.raw.table(name)
+        return cleaning.only_columns(raw, self.reads[name]) if name in self.reads else raw
 
     def staged(self, name: str, df: DataFrame) -> DataFrame:
         """With a staging folder, write ``df`` there once and read it back.
@@ -83,31 +115,31 @@ class CustomerBuild:
     # Cleaned views
     @cached_property
     def customers(self) -> DataFrame:
-        return self.staged("stg_customers", cleaning.clean_customers(self.raw.customers, self.as_of))
+        return self.staged("stg_customers", cleaning.clean_customers(self.feed("raw_customers"), self.as_of))
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self.staged("stg_orders", cleaning.clean_orders(self.raw.orders))
+        return self.staged("stg_orders", cleaning.clean_orders(self.feed("raw_orders")))
 
     @cached_property
     def order_items(self) -> DataFrame:
-        return self.staged("stg_order_items", cleaning.clean_order_items(self.raw.order_items))
+        return self.staged("stg_order_items", cleaning.clean_order_items(self.feed("raw_order_items")))
 
     @cached_property
     def products(self) -> DataFrame:
-        return self.staged("stg_products", cleaning.clean_products(self.raw.products))
+        return self.staged("stg_products", cleaning.clean_products(self.feed("raw_products")))
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return self.staged("stg_transactions", cleaning.clean_transactions(self.raw.transactions))
+        return self.staged("stg_transactions", cleaning.clean_transactions(self.feed("raw_transactions")))
 
     @cached_property
     def events(self) -> DataFrame:
-        return self.staged("stg_events", cleaning.clean_events(self.raw.clickstream))
+        return self.staged("stg_events", cleaning.clean_events(self.feed("raw_clickstream")))
 
     @cached_property
     def campaigns(self) -> DataFrame:
-        return self.staged("stg_campaigns", cleaning.clean_campaigns(self.raw.campaigns))
+        return self.staged("stg_campaigns", cleaning.clean_campaigns(self.feed("raw_campaigns")))
 
     def cleaned(self) -> dict[str, DataFrame]:
         return {

@@ -29,7 +29,7 @@ from clientele.operators import (
     recommendations,
     sessions,
 )
-from clientele.plans.build import CustomerBuild, daily_build
+from clientele.plans.build import SUMMARY_READS, CustomerBuild, daily_build
 from clientele.plans.maintenance import audit_records, refresh_feature_table, snapshot_history
 from clientele.sources import segments
 from clientele.sources.raw import RAW_TABLES, RawTables
@@ -41,11 +41,12 @@ def _build(spark: SparkSession, data_dir: str, as_of: datetime | None = None) ->
     return CustomerBuild(spark, data_dir, as_of)
 
 
+def _summaries(spark: SparkSession, data_dir: str, **reads: tuple[str, ...]) -> CustomerBuild:
+    """A build for jobs on customer summaries, which reads only their raw columns, or fewer where ``reads`` says so."""
+    return CustomerBuild(spark, data_dir, reads={**SUMMARY_READS, **reads})
+
+
 #: Tables staged by jobs that read them from several actions or plan branches.
-CLEANED = frozenset(
-    {"stg_customers", "stg_orders", "stg_order_items", "stg_products", "stg_transactions", "stg_events",
-     "stg_campaigns"}
-)
 PROFILE = frozenset({"fct_customer_value"})
 FEATURES = frozenset({"feat_customer_segmentation", "feat_fraud_behavior"})
 
@@ -54,7 +55,9 @@ def _staged(
     spark: SparkSession, data_dir: str, stage: frozenset[str], as_of: datetime | None = None
 ) -> CustomerBuild:
     """A build that writes the named tables once under the checkpoint folder and reads them back."""
-    return CustomerBuild(spark, data_dir, as_of, stage_dir=scratch_path(spark, "staging"), stage=stage)
+    return CustomerBuild(
+        spark, data_dir, as_of, stage_dir=scratch_path(spark, "staging"), stage=stage, reads=SUMMARY_READS
+    )
 
 
 # Cleaned views
@@ -148,7 +151,7 @@ def raw_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer purchase summary over valid orders joined to their lines (line-weighted sums, as published)."""
-    return _build(spark, data_dir).order_summary.select(
+    return _summaries(spark, data_dir).order_summary.select(
         "customer_id", "total_orders", "orders_last_90d", "total_revenue", "revenue_last_90d",
         "avg_order_value", "last_order_date", "recency_days", "distinct_categories_purchased",
         "discount_ratio", "preferred_channel",
@@ -157,12 +160,12 @@ def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_summary_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected purchase summary: each order counted once, returns measured over all orders."""
-    return orders.order_summary_by_order(_build(spark, data_dir).orders)
+    return orders.order_summary_by_order(_summaries(spark, data_dir).orders)
 
 
 def customer_order_habits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remaining per-customer order measures: promotions, order value range, discounts, order hour, weekend share, preferred payment method."""
-    b = _build(spark, data_dir)
+    b = _summaries(spark, data_dir)
     return orders.order_summary(b.orders, b.order_items, b.as_of).select(
         "customer_id", "promo_orders", "max_order_value", "min_order_value", "first_order_date",
         "total_discount_amount", "discounted_orders", "avg_order_hour", "weekend_orders",
@@ -172,17 +175,23 @@ def customer_order_habits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_browsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product views per customer and category."""
-    return _build(spark, data_dir).category_browsing
+    b = _summaries(
+        spark, data_dir, raw_clickstream=("event_id", "customer_id", "event_timestamp", "event_type", "category")
+    )
+    return b.category_browsing
 
 
 def category_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer and category over valid orders: orders, spend, units, mean unit price and discounted lines."""
-    return _build(spark, data_dir).category_purchases
+    b = _summaries(
+        spark, data_dir, raw_orders=("order_id", "customer_id", "order_status")
+    )
+    return b.category_purchases
 
 
 def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Affinity of each purchased category: spend share blended with browsing intensity."""
-    return _build(spark, data_dir).category_affinity.select(
+    return _summaries(spark, data_dir).category_affinity.select(
         "customer_id", "category", "spend_in_category", "category_spend_share", "browse_score",
         "affinity_score",
     )
@@ -190,12 +199,12 @@ def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's three best categories by affinity, pivoted to columns."""
-    return _build(spark, data_dir).top_categories
+    return _summaries(spark, data_dir).top_categories
 
 
 def category_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: number of purchased categories, spend entropy, discounted-line ratio and mean price point."""
-    return _build(spark, data_dir).category_diversity
+    return _summaries(spark, data_dir).category_diversity
 
 
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,13 +223,13 @@ def revenue_floor_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_value_quantiles_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of valid order net revenue per loyalty tier."""
-    b = _build(spark, data_dir)
+    b = _summaries(spark, data_dir)
     return orders.order_value_quantiles_by_tier(b.orders, b.customers)
 
 
 def revenue_recency_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and mean recency per loyalty tier, customers without orders counting 0 and 999 days."""
-    b = _build(spark, data_dir)
+    b = _summaries(spark, data_dir)
     return metrics.revenue_recency_by_tier(b.dimension, b.order_summary)
 
 
@@ -228,7 +237,7 @@ def revenue_recency_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer payment volumes, failure, chargeback and refund rates, night share and 30-day card, device and country counts."""
-    return _build(spark, data_dir).payment_summary.select(
+    return _summaries(spark, data_dir).payment_summary.select(
         "customer_id", "total_transactions", "total_txn_amount", "failed_txn_count",
         "chargeback_count", "refund_count", "failed_txn_rate", "chargeback_rate", "refund_rate",
         "night_activity_ratio", "unique_cards_30d", "unique_devices_30d", "unique_countries_30d",
@@ -238,7 +247,7 @@ def customer_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_payment_habits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remaining per-customer payment measures: mean and largest amount, authorised, high-value, night and international counts, recent failures, preferred method."""
-    return _build(spark, data_dir).payment_summary.select(
+    return _summaries(spark, data_dir).payment_summary.select(
         "customer_id", "avg_txn_amount", "max_txn_amount", "authorized_txn_count",
         "high_value_txn_count", "night_txn_count", "international_txn_count",
         "failed_txn_count_30d", "preferred_payment_method",
@@ -247,19 +256,25 @@ def customer_payment_habits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device over the last 30 days: distinct customers and payments, to expose shared devices."""
-    b = _build(spark, data_dir)
+    b = _summaries(
+        spark, data_dir, raw_transactions=("transaction_id", "customer_id", "transaction_date", "device_id")
+    )
     return payments.device_sharing(b.transactions, b.as_of)
 
 
 def rapid_repeat_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, payments made under 60 seconds after the previous one in the last 30 days."""
-    b = _build(spark, data_dir)
+    b = _summaries(
+        spark, data_dir, raw_transactions=("transaction_id", "customer_id", "transaction_date")
+    )
     return payments.rapid_repeats(b.transactions, b.as_of)
 
 
 def geo_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, distinct payment countries and cities in the last seven days."""
-    b = _build(spark, data_dir)
+    b = _summaries(
+        spark, data_dir, raw_transactions=("transaction_id", "customer_id", "transaction_date", "geo_country", "geo_city")
+    )
     return payments.geo_velocity(b.transactions, b.as_of).select(
         "customer_id", "unique_countries_7d", "unique_cities_7d"
     )
@@ -267,7 +282,7 @@ def geo_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven strict fraud flags per paying customer with the device-sharing, repeat and 7-day country measures behind them."""
-    return _build(spark, data_dir).fraud_signals.select(
+    return _summaries(spark, data_dir).fraud_signals.select(
         "customer_id", "max_customers_per_device", "rapid_repeat_txn_count", "unique_countries_7d",
         *payments.FLAG_COLUMNS,
     )
@@ -275,7 +290,7 @@ def fraud_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_risk_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of fraud flags set and the risk tier it maps to (HIGH, MEDIUM, LOW, NORMAL)."""
-    return _build(spark, data_dir).fraud_risk.select("customer_id", "fraud_signal_count", "risk_tier")
+    return _summaries(spark, data_dir).fraud_risk.select("customer_id", "fraud_signal_count", "risk_tier")
 
 
 def payment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +306,7 @@ def payment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authenticated events rolled up to one row per customer and session, with duration, counts and cart abandonment."""
-    return _build(spark, data_dir).sessions.select(
+    return _summaries(spark, data_dir).sessions.select(
         "customer_id", "session_id", "session_start", "session_end", "session_duration_seconds",
         "events_in_session", "total_dwell_seconds", "product_views", "add_to_cart_events",
         "purchase_events", "search_events", "checkout_starts", "session_start_hour",
@@ -301,7 +316,7 @@ def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer session counts, durations, cart abandonment and conversion, and recency of sessions."""
-    return _build(spark, data_dir).session_summary.select(
+    return _summaries(spark, data_dir).session_summary.select(
         "customer_id", "total_sessions", "sessions_last_30d", "sessions_last_7d",
         "avg_session_duration_seconds", "avg_events_per_session", "total_add_to_cart",
         "total_cart_abandons", "total_purchases_from_sessions", "cart_abandon_rate",
@@ -311,7 +326,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer session preferences: longest session, views, dwell, searches, preferred device, channel, time of day, category and weekday or weekend."""
-    return _build(spark, data_dir).session_summary.select(
+    return _summaries(spark, data_dir).session_summary.select(
         "customer_id", "max_session_duration_seconds", "avg_product_views_per_session",
         "avg_dwell_seconds_per_session", "total_product_views", "total_searches",
         "preferred_device", "preferred_channel", "time_of_day_preference",
@@ -321,19 +336,25 @@ def session_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and approximate distinct resolved users per day."""
-    return sessions.daily_active_users(_build(spark, data_dir).events)
+    b = _summaries(
+        spark, data_dir, raw_clickstream=("event_id", "customer_id", "anonymous_id", "event_timestamp")
+    )
+    return sessions.daily_active_users(b.events)
 
 
 def identity_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers linked through shared anonymous browser ids: each customer's component and its size."""
-    return graph.identity_components(_build(spark, data_dir).events)
+    b = _summaries(
+        spark, data_dir, raw_clickstream=("event_id", "customer_id", "anonymous_id", "event_timestamp")
+    )
+    return graph.identity_components(b.events)
 
 
 # Campaigns
 
 def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer campaign response: sends, opens, clicks, conversions, unsubscribes, rates, revenue and preferred type."""
-    return _build(spark, data_dir).campaign_summary
+    return _summaries(spark, data_dir).campaign_summary
 
 
 def campaign_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,59 +376,59 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 96-column customer profile: identity, RFM, purchase, digital, affinity, campaign, payment and fraud blocks and three scores."""
-    return _build(spark, data_dir).profile
+    return _summaries(spark, data_dir).profile
 
 
 def customer_value_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's 0-100 value score from recency, recent orders and revenue, click rate and recent sessions."""
-    return _build(spark, data_dir).profile.select("customer_id", "customer_value_score")
+    return _summaries(spark, data_dir).profile.select("customer_id", "customer_value_score")
 
 
 def churn_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's 0-100 churn risk from dormancy, recent orders, discounts, payment failures and cart abandonment."""
-    return _build(spark, data_dir).profile.select("customer_id", "churn_risk_score")
+    return _summaries(spark, data_dir).profile.select("customer_id", "churn_risk_score")
 
 
 def personalization_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's integer readiness for personalization from affinity, sessions, campaign sends and orders."""
-    return _build(spark, data_dir).profile.select("customer_id", "personalization_score")
+    return _summaries(spark, data_dir).profile.select("customer_id", "personalization_score")
 
 
 def behavior_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's price segment, discount sensitivity, e-mail engagement and purchase frequency tiers."""
-    return _build(spark, data_dir).profile.select("customer_id", *features.behavior_tiers())
+    return _summaries(spark, data_dir).profile.select("customer_id", *features.behavior_tiers())
 
 
 def next_best_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's recommended channel, send-time window and offer type by ordered rules."""
-    return _build(spark, data_dir).profile.select("customer_id", *features.next_best_action())
+    return _summaries(spark, data_dir).profile.select("customer_id", *features.next_best_action())
 
 
 # Feature tables and models
 
 def segmentation_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten scaled behaviour features for active customers, min-max scaled over all active customers."""
-    return _build(spark, data_dir).segmentation_features.select(
+    return _summaries(spark, data_dir).segmentation_features.select(
         "customer_id", *features.SEGMENTATION_NORMS
     )
 
 
 def fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine scaled payment-risk features for every customer, with the international flag and risk tier."""
-    return _build(spark, data_dir).fraud_features.select(
+    return _summaries(spark, data_dir).fraud_features.select(
         "customer_id", *features.FRAUD_NORMS, "has_international_txn", "risk_tier"
     )
 
 
 def personalization_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide personalization feature row per customer, with behaviour tiers and next best action."""
-    return _build(spark, data_dir).personalization_features
+    return _summaries(spark, data_dir).personalization_features
 
 
 def feature_norm_bounds_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segmentation feature rows with any scaled column outside [0, 1]; correct features give none."""
     return quality.check_bounds(
-        _build(spark, data_dir).segmentation_features, features.SEGMENTATION_NORMS
+        _summaries(spark, data_dir).segmentation_features, features.SEGMENTATION_NORMS
     ).select("customer_id", "bad_columns")
 
 
@@ -460,7 +481,7 @@ def personalization_feature_refresh(spark: SparkSession, data_dir: str) -> DataF
 
 def activation_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily activation feed (recommended channel, offer, send window per customer), partitioned by date and channel."""
-    b = _build(spark, data_dir)
+    b = _summaries(spark, data_dir)
     path = scratch_path(spark, "activation_feed")
     feed = activation_rows(b)
     write_table(feed, path, partition_by=["feed_date", "recommended_channel"])
@@ -481,27 +502,27 @@ def activation_rows(b: CustomerBuild) -> DataFrame:
 
 def profile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen headline metrics of the metric catalog over all customers."""
-    return metrics.metrics(_build(spark, data_dir).profile)
+    return metrics.metrics(_summaries(spark, data_dir).profile)
 
 
 def ratio_metrics_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate (fraud tier HIGH over active customers) and revenue per active customer per loyalty tier."""
-    return metrics.ratio_metrics(_build(spark, data_dir).profile, ["loyalty_tier"])
+    return metrics.ratio_metrics(_summaries(spark, data_dir).profile, ["loyalty_tier"])
 
 
 def metrics_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core customer metrics sliced by region and acquisition channel."""
-    return metrics.metrics_by_dimension(_build(spark, data_dir).profile)
+    return metrics.metrics_by_dimension(_summaries(spark, data_dir).profile)
 
 
 def metrics_by_last_order_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, revenue and mean value score by the day of each customer's last order."""
-    return metrics.metrics_by_last_order_day(_build(spark, data_dir).profile)
+    return metrics.metrics_by_last_order_day(_summaries(spark, data_dir).profile)
 
 
 def metrics_by_last_order_day_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for every day of the calendar, days without customers included."""
-    return metrics.metrics_by_last_order_day(_build(spark, data_dir).profile, segments.date_spine(spark))
+    return metrics.metrics_by_last_order_day(_summaries(spark, data_dir).profile, segments.date_spine(spark))
 
 
 def customer_history_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -533,28 +554,34 @@ def segment_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_last_order_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cohorts by last order, every calendar month between the first and last present."""
-    return metrics.metrics_by_time(_build(spark, data_dir).profile, "month", fill_gaps=True)
+    return metrics.metrics_by_time(_summaries(spark, data_dir).profile, "month", fill_gaps=True)
 
 
 def semantic_view_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The semantic-view catalog's eighteen metrics by loyalty tier and risk tier."""
-    b = _build(spark, data_dir)
+    b = _summaries(spark, data_dir)
     return metrics.semantic_view_metrics(b.profile, b.dimension, ["loyalty_tier", "risk_tier"])
 
 
+def customer_semantic_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per customer with the semantic view's facts and dimensions, for BI tools to aggregate freely."""
+    b = _summaries(spark, data_dir)
+    return metrics.semantic_view(b.profile, b.dimension)
+
+
 def loyalty_tier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loyalty tier: customers, mean value and churn scores, percent in fraud tier HIGH and revenue, best value first."""
-    return metrics.loyalty_tier_scorecard(_build(spark, data_dir).profile)
+    return metrics.loyalty_tier_scorecard(_summaries(spark, data_dir).profile)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's eighteen headline KPIs with its own definitions and roundings."""
-    return _build(spark, data_dir).kpi_summary()
+    return _summaries(spark, data_dir).kpi_summary()
 
 
 def kpi_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's twelve label/value breakdowns by tier, age band and channel."""
-    return _build(spark, data_dir).kpi_breakdowns()
+    return _summaries(spark, data_dir).kpi_breakdowns()
 
 
 def kpi_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,3 +40,17 @@ def test_filters_and_pruning_reach_the_scan(spark, sf001, tmp_path):
     plan = _plan(payments.rapid_repeats(staged.transactions, staged.as_of))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "GreaterThanOrEqual(transaction_date" in scan
+
+
+def test_a_job_reads_only_the_raw_columns_it_uses(spark, sf001):
+    from clientele.plans import jobs
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)  # print the schema in full
+    try:
+        plan = _plan(jobs.category_browsing(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    read = {"event_id", "customer_id", "event_timestamp", "event_type", "category", "_source_file", "_loaded_at"}
+    assert len(scans) == 1
+    assert {part.split(":")[0] for part in scans[0].split("ReadSchema: struct<")[1].rstrip("> ").split(",")} == read
