@@ -210,20 +210,20 @@ def revenue_recency_by_tier(dim: DataFrame, order_summary: DataFrame) -> DataFra
 
 # Semantic view: facts, dimensions and metrics over the profile joined 1:1 to the dimension.
 
-SEMANTIC_DIMENSIONS = (
-    "loyalty_tier", "tenure_band", "age_band", "region", "acquisition_channel", "risk_tier",
-    "is_active", "gender", "state", "city", "high_risk_device_flag", "multiple_cards_flag",
-    "has_chargeback_flag", "signup_date", "first_order_date", "last_order_date",
+SEMANTIC_FACTS = (
+    "total_revenue", "revenue_last_30d", "revenue_last_90d", "avg_order_value", "max_order_value",
+    "total_orders", "orders_last_30d", "orders_last_90d", "recency_days", "return_rate",
+    "discount_ratio", "total_sessions", "sessions_last_30d", "cart_abandon_rate",
+    "cart_to_purchase_rate", "avg_session_duration_seconds", "email_open_rate", "email_click_rate",
+    "email_conversion_rate", "total_campaigns_received", "campaigns_converted", "failed_txn_rate",
+    "chargeback_rate", "chargeback_count", "refund_rate", "fraud_signal_count",
+    "customer_value_score", "churn_risk_score", "personalization_score",
 )
 
-SEMANTIC_FACTS = (
-    "total_orders", "total_revenue", "avg_order_value", "max_order_value", "orders_last_90d",
-    "orders_last_30d", "revenue_last_90d", "revenue_last_30d", "discount_ratio", "return_rate",
-    "total_sessions", "sessions_last_30d", "cart_abandon_rate", "cart_to_purchase_rate",
-    "total_campaigns_received", "email_open_rate", "email_click_rate", "email_conversion_rate",
-    "campaigns_converted", "failed_txn_rate", "chargeback_rate", "chargeback_count",
-    "fraud_signal_count", "customer_value_score", "churn_risk_score", "personalization_score",
-    "recency_days", "avg_session_duration_seconds", "refund_rate",
+SEMANTIC_DIMENSIONS = (
+    "loyalty_tier", "tenure_band", "age_band", "gender", "region", "state", "city",
+    "acquisition_channel", "is_active", "risk_tier", "high_risk_device_flag", "multiple_cards_flag",
+    "has_chargeback_flag", "first_order_date", "last_order_date", "signup_date",
 )
 
 SEMANTIC_METRICS: dict[str, Callable[[], Column]] = {
@@ -255,10 +255,9 @@ def semantic_view(profile: DataFrame, dim: DataFrame) -> DataFrame:
     dimension; everything else from the profile.
     """
     from_dim = ["gender", "state", "city", "signup_date"]
-    facts = [f for f in SEMANTIC_FACTS if f not in from_dim]
-    dims = [d for d in SEMANTIC_DIMENSIONS if d not in from_dim]
-    p = profile.select("customer_id", *dict.fromkeys(dims + facts))
-    return p.join(dim.select("customer_id", *from_dim), "customer_id", "left")
+    columns = [*SEMANTIC_FACTS, *SEMANTIC_DIMENSIONS]
+    p = profile.select("customer_id", *[name for name in columns if name not in from_dim])
+    return p.join(dim.select("customer_id", *from_dim), "customer_id", "left").select("customer_id", *columns)
 
 
 def semantic_view_metrics(

@@ -43,3 +43,12 @@ def test_audit_run_appends_increasing_ids(spark):
     assert [r.audit_id for r in rows] == [1, 2]
     assert rows[0].started_at == rows[0].completed_at == rows[0].created_at == datetime(2026, 1, 1, 6)
     assert rows[1].duration_seconds is None
+
+
+def test_semantic_view_has_every_customer_once_and_all_revenue(spark, odd):
+    from clientele.plans import jobs
+
+    view = jobs.customer_semantic_view(spark, odd).toPandas()
+    assert sorted(view["customer_id"]) == sorted(r.customer_id for r in jobs.customer_dimension(spark, odd).collect())
+    assert view["total_revenue"].sum() == jobs.profile_metrics(spark, odd).first().total_revenue
+    assert view[list(metrics.SEMANTIC_FACTS)].notna().all(axis=None)
