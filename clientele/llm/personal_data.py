@@ -42,18 +42,18 @@ UNUSUAL = re.compile(f"[{re.escape(''.join(LOOK_ALIKES))}{INVISIBLE}]")
 DIGIT_WORDS = {w: str(d) for d, w in enumerate("zero one two three four five six seven eight nine".split())}
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + r")\b"
 _GAP = r"[ \t]{0,3}"
+# What every disguise begins with; most places of a text are passed over by this alone.
+_BEGINNING = rf"(?:(?=[ \t\[({{<&{INVISIBLE}])(?={_GAP}[\[({{<&{INVISIBLE}ad])|\b(?=[zotfsenp]))"
 DISGUISE = re.compile(
-    rf"""(?P<at> {_GAP}(?:\[{_GAP}(?:at|@){_GAP}\]|\({_GAP}(?:at|@){_GAP}\)|\{{{_GAP}(?:at|@){_GAP}\}}|<{_GAP}at{_GAP}>){_GAP}
+    rf"""{_BEGINNING}(?:(?P<at> {_GAP}(?:\[{_GAP}(?:at|@){_GAP}\]|\({_GAP}(?:at|@){_GAP}\)|\{{{_GAP}(?:at|@){_GAP}\}}|<{_GAP}at{_GAP}>){_GAP}
         | &\#64; | [ \t]{{1,3}}at[ \t]{{1,3}}(?=[a-z0-9-]{{1,63}}{_GAP}[ \t(\[{{]{_GAP}dot\b))
     |(?P<dot> {_GAP}(?:\[{_GAP}(?:dot|\.){_GAP}\]|\({_GAP}(?:dot|\.){_GAP}\)|\{{{_GAP}(?:dot|\.){_GAP}\}}){_GAP}
         | &\#46; | [ \t]{{1,3}}dot[ \t]{{1,3}})
     |(?P<plus>\bplus[ \t]{{1,3}}(?=[0-9]|{_DIGIT}))
     |(?P<digit>\b{_DIGIT}(?:[ \t-]{{1,3}}(?={_DIGIT}))?)
-    |(?P<gone>[{INVISIBLE}]+)""",
+    |(?P<gone>[{INVISIBLE}]+))""",
     re.IGNORECASE | re.VERBOSE,
 )
-MARKS = ("dot", "(at", "[at", "{at", "<at", "( at", "[ at", "{ at", "(@", "[@", "{@", "&#64;", "&#46;")
-SPELLED = re.compile(rf"\b{_DIGIT}(?:[ \t-]{{1,3}}{_DIGIT}){{3}}", re.IGNORECASE)
 
 
 def luhn(digits: str) -> bool:
@@ -94,10 +94,8 @@ def plain_spans(text: str) -> list[Span]:
 def disguised_spans(text: str) -> list[Span]:
     """Identifiers of the normalised text as spans of ``text``; none where nothing is disguised."""
     unusual = UNUSUAL.search(text)
-    if not unusual:
-        lowered = text.lower()
-        if not any(m in lowered for m in MARKS) and not SPELLED.search(text):
-            return []
+    if not unusual and not DISGUISE.search(text):
+        return []
     source = text.translate(STANDS_FOR) if unusual else text
     parts: list[str] = []
     starts, origins, ends = [], [], []  # of runs: normalised start, source start, and source end where one character stands for more
