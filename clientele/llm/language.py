@@ -166,13 +166,16 @@ def language_samples(
 
     The sample is bounded by ``documents`` and ``characters`` per language.
     Documents are chosen by a hash of their text, so a rerun chooses the same.
+    Copies count as one document, however many there are.
     """
     rows = labelled.select(F.col(quoted(label)).cast("string").alias("lang"), F.col(quoted(text)).alias("text"))
     rows = rows.where("lang IS NOT NULL AND length(text) > 0").withColumn("_order", F.xxhash64("text"))
     first = Window.partitionBy("lang").orderBy("_order")
-    chosen = rows.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= documents)
+    different = rows.select("lang", "_order").distinct()
+    chosen = different.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= documents).drop("_rank")
+    begun = rows.withColumn("text", F.substring("text", 1, characters)).join(F.broadcast(chosen), ["lang", "_order"])
     parts: dict[str, list[str]] = {}
-    for r in chosen.select("lang", F.substring("text", 1, characters).alias("text")).orderBy("lang", "_order").collect():
+    for r in begun.groupBy("lang", "_order").agg(F.min("text").alias("text")).orderBy("lang", "_order").collect():
         parts.setdefault(r.lang, []).append(r.text)
     share = {lang: max(1, characters // len(texts)) for lang, texts in parts.items()}
     samples = {}
