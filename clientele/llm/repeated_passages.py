@@ -9,6 +9,7 @@ that any later occurrence covers are removed.
 from __future__ import annotations
 
 import re
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +23,47 @@ from clientele.llm.hashing import mixed, word_hashes
 #: Words that a span of sentences has at least.
 SPAN_WORDS = 25
 
-#: Words after which a sentence without an end mark counts as one.
-LONGEST_SENTENCE = 25
-
-SENTENCE_END = re.compile(r"[.!?][\"')\]]*\s+|\n\s*")
-LONG_STRETCH = re.compile(rf"(?:\S++\s++){{{LONGEST_SENTENCE}}}")
+#: Words that a sentence has at most; a longer one is cut where the words themselves say so.
+LONGEST_SENTENCE = 12
+
+#: Of so many neighbouring words in a long sentence, the one with the least hash begins a new part. With these
+#: lengths any 50 words that two texts share hold a whole span of both, wherever the passage begins and ends.
+CUT_WINDOW = 6
+
+# Scripts written without spaces: each character counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+UNSPACED_CHARACTER = re.compile(f"[{UNSPACED}]")
+WORD = re.compile(rf"[{UNSPACED}]|[^ \t\n\r\f\v{UNSPACED}]++")
+SENTENCE_END = re.compile(r"[.!?][\"')\]]*\s+|[。！？][\"')\]」』）]*\s*|\n\s*")
+
+
+def part_starts(words: list[str]) -> list[int]:
+    """Words that begin a new part of a long sentence; whether one does depends on its neighbours alone."""
+    hashes = [crc32(w.lower().encode("utf-8", "replace")) for w in words]
+    starts, least = [], -1
+    for first in range(len(words) - CUT_WINDOW + 1):
+        end = first + CUT_WINDOW
+        if least < first:
+            least = min(range(first, end), key=hashes.__getitem__)
+        elif hashes[end - 1] < hashes[least]:
+            least = end - 1
+        else:
+            continue
+        if least:
+            starts.append(least)
+    return starts
 
 
 def sentences(text: str) -> list[str]:
     """``text`` in sentences with the white space behind them; together they are the text."""
     out, at = [], 0
     for end in [*(m.end() for m in SENTENCE_END.finditer(text)), len(text)]:
-        while stretch := LONG_STRETCH.match(text, at, end):
-            out.append(stretch[0])
-            at = stretch.end()
+        words = WORD.findall(text, at, end)
+        if len(words) > LONGEST_SENTENCE:
+            places = [m.start() for m in WORD.finditer(text, at, end)]
+            for start in part_starts(words):
+                out.append(text[at : places[start]])
+                at = places[start]
         if end > at:
             out.append(text[at:end])
             at = end
@@ -44,7 +72,10 @@ def sentences(text: str) -> list[str]:
 
 def spans(text: str, words: int = SPAN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first sentence and number of sentences of every span."""
-    hashes, bounds = word_hashes(sentences(text))
+    parts = sentences(text)
+    if not text.isascii():
+        parts = [UNSPACED_CHARACTER.sub(r" \g<0> ", p) for p in parts]
+    hashes, bounds = word_hashes(parts)
     count = np.diff(bounds)
     ends = np.searchsorted(bounds, bounds[:-1] + words, side="left")
     first = np.flatnonzero((ends < len(bounds)) & (count > 0))
