@@ -15,8 +15,14 @@ from clientele.llm.batches import staged
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that can be told; texts without a letter go."""
-    found = language.identify_language(docs, language.language_samples(docs))
+    """Keep documents in a language that can be told; texts without a letter go.
+
+    Without a labelled document no language can be learned, and every text with a letter stays.
+    """
+    samples = language.language_samples(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_language(docs, samples)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 
