@@ -50,6 +50,10 @@ PIECES = T.StructType(
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SOLID = re.compile(r"\S+")
 WIDE_GAP = re.compile(r"\s{3}")
+GAP = re.compile(r"\s+")
+
+#: White space longer than this overflows the stack of the fast encoder.
+LONGEST_GAP = 100_000
 
 
 class BytePairEncoder:
@@ -58,12 +62,15 @@ class BytePairEncoder:
     The vocabulary never joins characters across the start of a space, unless
     three or more white-space characters meet. All other texts are encoded
     word by word, each with its leading space, and the ids of frequent words
-    are remembered.
+    are remembered. The same vocabulary in the file of another library, with the
+    ending ``.json``, encodes texts with extremely long white space.
     """
 
     def __init__(self, ranks_file: str):
         import tiktoken
 
+        self.slow_file, self.slow = os.path.splitext(ranks_file)[0] + ".json", None
+
         with open(ranks_file, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -83,8 +90,18 @@ class BytePairEncoder:
         ids = self.encoding.encode_ordinary(text)
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _slow_ids(self, text: str) -> bytes:
+        if self.slow is None:
+            from tokenizers import Tokenizer
+
+            self.slow = Tokenizer.from_file(self.slow_file)
+            self.slow.encode_special_tokens = True  # their names in a text are ordinary text
+        return np.array(self.slow.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
     def __call__(self, text: str) -> bytes:
         if WIDE_GAP.search(text):
+            if len(text) > LONGEST_GAP and max(gap.end() - gap.start() for gap in GAP.finditer(text)) > LONGEST_GAP:
+                return self._slow_ids(text)
             return self._ids(text)
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()

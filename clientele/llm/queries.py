@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.llm import embeddings, language, licences, mixing, near_duplicates, packing, personal_data, repeated_passages, scoring
+from clientele.llm import (
+    divergence,
+    embeddings,
+    language,
+    licences,
+    mixing,
+    near_duplicates,
+    packing,
+    personal_data,
+    repeated_passages,
+    scoring,
+    whole_packing,
+)
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -87,3 +99,14 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
     mixed = mixing.mix_sources(docs, F.col("rank") % 3 + 1, carry=["doc_id"])
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def source_word_use(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the word use of each source lies from that of the others, and the words that mark it."""
+    return divergence.source_divergence(table(spark, sf_dir, "documents"))
+
+
+def whole_document_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document lies in as few training sequences of 2,048 tokens as possible."""
+    pieces = whole_packing.pack_whole_documents(table(spark, sf_dir, "documents"), packing.byte_pair_encoder())
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
