@@ -57,7 +57,10 @@ def merged_texts(docs: DataFrame) -> DataFrame:
 
 
 def term_counts(texts: DataFrame) -> DataFrame:
-    """Occurrences of every word by language and source, and the documents that have it."""
+    """Occurrences of every word by language and source, and the documents that have it.
+
+    The rows of one word lie together, so what follows can compare its sources without moving them again.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple[str, str], Counter] = {}
@@ -93,7 +96,7 @@ def term_counts(texts: DataFrame) -> DataFrame:
                     held = 0
         yield from counted()
 
-    found = texts.select("lang", F.col("text").cast("binary"), "copies").mapInArrow(count, COUNTS)
+    found = texts.select("lang", F.col("text").cast("binary"), "copies").mapInArrow(count, COUNTS).repartition("lang", "term")
     return found.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
 
 
@@ -164,13 +167,20 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     """
     fields = {"lang": lang, "source": source, "text": text}
     docs = docs.select(*(F.coalesce(F.col(quoted(c)).cast("string"), F.lit("")).alias(name) for name, c in fields.items()))
-    counts = staged(term_counts(merged_texts(docs)), "divergence-counts")
-    kept = counts.groupBy("lang", "term").agg(F.sum("documents").alias("_documents"), F.sum("count").alias("lang_count"))
-    kept = kept.where(F.col("_documents") >= LEAST_DOCUMENTS).drop("_documents")
-    counts = staged(counts.join(kept, ["lang", "term"]).drop("documents"), "divergence-kept")
+    everywhere = Window.partitionBy("lang", "term")
+    counts = term_counts(merged_texts(docs)).select(
+        "lang",
+        "source",
+        "term",
+        "count",
+        F.sum("count").over(everywhere).alias("lang_count"),
+        F.sum("documents").over(everywhere).alias("_documents"),
+        F.row_number().over(everywhere.orderBy("source")).alias("_nth"),
+    )
+    counts = staged(counts.where(F.col("_documents") >= LEAST_DOCUMENTS).drop("_documents"), "divergence-counts")
 
     size = counts.groupBy("lang", "source").agg(F.sum("count").alias("size"))
-    vocabulary = kept.groupBy("lang").agg(F.count("*").alias("vocabulary"), F.sum("lang_count").alias("lang_size"))
+    vocabulary = counts.groupBy("lang").agg(F.count_if(F.col("_nth") == 1).alias("vocabulary"), F.sum("count").alias("lang_size"))
     groups = docs.select("lang", "source").distinct().join(vocabulary, "lang", "left").join(size, ["lang", "source"], "left")
     groups = groups.na.fill(0, ["vocabulary", "lang_size", "size"])
     zero = F.coalesce(share(F.lit(0), F.col("size"), F.col("vocabulary")), F.lit(0)).alias("zero")
