@@ -49,18 +49,22 @@ def append_columns(
     """
     names = {f.name for f in added.fields}
     kept = [c for c in (docs.columns if carry is None else carry) if c not in names]
+    width = len(kept)
+    # A text that is kept anyway is sent to Python once, not twice.
+    sent = text in kept and isinstance(docs.schema[text].dataType, T.StringType)
     narrow = docs.select(
         *(F.col(quoted(c)).alias(f"_carried{i}") for i, c in enumerate(kept)),
-        F.col(quoted(text)).cast("string").alias("_text"),
+        *([] if sent else [F.col(quoted(text)).cast("string").alias("_text")]),
         *(F.col(quoted(c)).alias(f"_more{i}") for i, c in enumerate(more)),
     )
-    schema = T.StructType([*narrow.schema.fields[: len(kept)], *added.fields])
-    width = len(kept)
+    schema = T.StructType([*narrow.schema.fields[:width], *added.fields])
+    text_at = kept.index(text) if sent else width
+    read = [text_at, *range(width + (not sent), len(narrow.columns))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, width):
-                columns = compute(*(part.column(i).to_pylist() for i in range(width, part.num_columns)))
+            for part in slices(batch, text_at):
+                columns = compute(*(part.column(i).to_pylist() for i in read))
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(i) for i in range(width)), *columns], names=schema.fieldNames()
                 )

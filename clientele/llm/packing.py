@@ -30,7 +30,7 @@ from clientele.llm.batches import quoted, slices
 WINDOW = 1024
 
 #: Token bytes of cut remainders that one task holds before it packs them.
-BUFFER_BYTES = 96 << 20
+BUFFER_BYTES = 32 << 20
 
 #: Words whose ids a task remembers; the memory is emptied when full.
 REMEMBERED_WORDS = 400_000
