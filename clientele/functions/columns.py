@@ -23,7 +23,7 @@ def col_of(c: Column | str) -> Column:
 
 def ntz(ts: datetime) -> Column:
     """A ``timestamp_ntz`` literal, independent of the session time zone."""
-    return F.expr(f"TIMESTAMP_NTZ '{ts:%Y-%m-%d %H:%M:%S}'")
+    return F.expr(f"TIMESTAMP_NTZ '{ts:%Y-%m-%d %H:%M:%S.%f}'")
 
 
 def date_lit(d: date) -> Column:
