@@ -136,19 +136,26 @@ def accepted_value_violations(cleaned: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def orphan_counts(child: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customer ids of ``child`` that match no clean customer, with their ``rows``.
+
+    Rows are counted before the join, so a customer with very many is one row in it.
+    """
+    counts = child.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows"))
+    return check_relationship(counts, "customer_id", customers, "customer_id")
+
+
 def orphan_customers(
     customers: DataFrame, orders: DataFrame, txns: DataFrame, campaigns: DataFrame
 ) -> DataFrame:
     """Customer ids in orders, payments and campaign responses that match no clean customer."""
-    parts = []
-    for label, child in (("orders", orders), ("transactions", txns), ("campaigns", campaigns)):
-        parts.append(
-            check_relationship(child.select("customer_id"), "customer_id", customers, "customer_id")
-            .groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(label).alias("child_table"), "customer_id", "rows")
-        )
-    return _union(parts)
+    children = {"orders": orders, "transactions": txns, "campaigns": campaigns}
+    return _union(
+        [
+            orphan_counts(child, customers).select(F.lit(label).alias("child_table"), "customer_id", "rows")
+            for label, child in children.items()
+        ]
+    )
 
 
 def source_freshness(raw: dict[str, DataFrame], as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

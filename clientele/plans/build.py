@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +38,10 @@ from clientele.operators import (
     orders,
     payments,
     quality,
+    rules,
     sessions,
 )
+from clientele.sources import segments
 from clientele.sources.raw import RAW_TABLES, RawTables
 
 
@@ -184,7 +186,7 @@ class CustomerBuild:
     @cached_property
     def order_measures(self) -> DataFrame:
         """Order summary without the category count, which the profile takes from affinity."""
-        return orders.order_summary(self.orders, self.order_items, self.as_of)
+        return self.staged("int_customer_orders", orders.order_summary(self.orders, self.order_items, self.as_of))
 
     @cached_property
     def category_browsing(self) -> DataFrame:
@@ -192,7 +194,7 @@ class CustomerBuild:
 
     @cached_property
     def category_affinity(self) -> DataFrame:
-        return affinity.category_affinity(self.category_purchases, self.category_browsing)
+        return self.staged("category_affinity", affinity.category_affinity(self.category_purchases, self.category_browsing))
 
     @cached_property
     def top_categories(self) -> DataFrame:
@@ -202,10 +204,15 @@ class CustomerBuild:
     def category_diversity(self) -> DataFrame:
         return affinity.category_diversity(self.category_affinity)
 
+    @cached_property
+    def product_affinity(self) -> DataFrame:
+        """Best categories and diversity of every buyer."""
+        return self.top_categories.join(self.category_diversity, "customer_id")
+
     # Payments and fraud
     @cached_property
     def payment_summary(self) -> DataFrame:
-        return payments.payment_summary(self.transactions, self.as_of)
+        return self.staged("int_customer_transactions", payments.payment_summary(self.transactions, self.as_of))
 
     @cached_property
     def fraud_signals(self) -> DataFrame:
@@ -213,7 +220,7 @@ class CustomerBuild:
 
     @cached_property
     def fraud_risk(self) -> DataFrame:
-        return payments.fraud_risk_tier(self.fraud_signals)
+        return self.staged("int_customer_fraud_signals", payments.fraud_risk_tier(self.fraud_signals))
 
     # Sessions and campaigns
     @cached_property
@@ -222,7 +229,7 @@ class CustomerBuild:
 
     @cached_property
     def session_summary(self) -> DataFrame:
-        return sessions.session_summary(self.sessions, self.as_of)
+        return self.staged("int_session_features", sessions.session_summary(self.sessions, self.as_of))
 
     @cached_property
     def campaign_summary(self) -> DataFrame:
@@ -308,62 +315,55 @@ class CustomerBuild:
         return checks
 
     def quality_report(self) -> DataFrame:
-        """One row per declared rule with its failure count and status.
+        """One row per rule of the catalog with its failure count and status.
 
-        Row-level rules of a table share one aggregate pass over it; uniqueness
-        needs one grouping per key and relationships one anti join each.
+        Row-level rules of a table share one aggregate pass over it, and so do
+        its unique columns. With a staging folder every table is computed once.
         """
         c = F.col
-        parts: list[DataFrame] = []
-        raw = self.raw_tables()
-        fresh = quality.source_freshness(raw, self.as_of)
-        for name, fields in quality.REQUIRED_FIELDS.items():
-            rules = [
-                (f"not_null_{f}", "warn" if (name, f) == ("raw_customers", "email") else "error", c(f).isNull())
-                for f in fields
-            ]
-            parts.append(quality.rule_counts(raw[name], name, rules))
+        more = {
+            "stg_orders": [("revenue_floor", "warn", ~c("is_cancelled_or_returned") & (c("net_revenue") < -500))],
+            "feat_customer_segmentation": [
+                (f"bounds_{n}", "error", (c(n) < 0) | (c(n) > 1)) for n in features.SEGMENTATION_NORMS
+            ],
+        }
+        parts = [rules.table_report(df, name, more.get(name, [])) for name, df in self.checked_tables().items()]
+        fresh = quality.source_freshness(self.raw_tables(), self.as_of)
         parts.append(
             quality.rule_counts(fresh, "sources", [
                 ("source_freshness_error", "error", c("status") == "error"),
                 ("source_freshness_warn", "warn", c("status") == "warn"),
             ])
         )
-        cleaned = self.cleaned()
-        keys = {
-            "customers": "customer_id", "orders": "order_id", "order_items": "order_item_id",
-            "products": "product_id", "transactions": "transaction_id", "events": "event_id",
-            "campaigns": "campaign_response_id",
-        }
-        for table, key in keys.items():
-            rules = [(f"not_null_{key}", "error", c(key).isNull())]
-            for col, (t, values, severity) in quality.ACCEPTED_VALUES.items():
-                if t == table:
-                    rules.append((f"accepted_values_{col}", severity, c(col).isNotNull() & ~c(col).isin(values)))
-            if table == "orders":
-                rules.append(("revenue_floor", "warn", ~c("is_cancelled_or_returned") & (c("net_revenue") < -500)))
-            parts.append(quality.rule_counts(cleaned[table], f"stg_{table}", rules))
-            parts.append(quality.duplicate_count(cleaned[table], key, f"stg_{table}"))
-        parts.append(quality.duplicate_count(self.dimension, "customer_sk", "dim_customers"))
-        parts.append(quality.duplicate_count(self.profile, "customer_id", "fct_customer_value"))
-        for model, child in (
-            ("stg_orders", self.orders), ("fct_transactions", self.transactions), ("fct_campaigns", self.campaigns),
-        ):
-            orphans = quality.check_relationship(child.select("customer_id"), "customer_id", self.customers, "customer_id")
-            parts.append(
-                orphans.agg(F.count(F.lit(1)).alias("failures")).select(
-                    F.lit("relationships_customer_id").alias("rule"), F.lit(model).alias("model"),
-                    F.lit("warn").alias("severity"), "failures",
-                )
+        orphans = quality.orphan_counts(self.orders, self.customers)
+        parts.append(
+            orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("failures")).select(
+                F.lit("relationships_customer_id").alias("rule"), F.lit("stg_orders").alias("model"),
+                F.lit("warn").alias("severity"), "failures",
             )
-        bounds = [
-            (f"bounds_{n}", "error", (c(n) < 0) | (c(n) > 1)) for n in features.SEGMENTATION_NORMS
-        ]
-        parts.append(quality.rule_counts(self.segmentation_features, "feat_customer_segmentation", bounds))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return quality.with_status(out)
+        )
+        return quality.with_status(reduce(DataFrame.unionByName, parts))
+
+    def checked_tables(self) -> dict[str, DataFrame]:
+        """Every table that has rules in the catalog, by its name there."""
+        return {
+            **self.raw_tables(),
+            **{f"stg_{name}": df for name, df in self.cleaned().items()},
+            "int_customer_orders": self.order_measures,
+            "int_customer_transactions": self.payment_summary,
+            "int_customer_fraud_signals": self.fraud_risk,
+            "int_session_features": self.session_summary,
+            "int_product_affinity": self.product_affinity,
+            "dim_customers": self.dimension,
+            "fct_orders": self.order_facts,
+            "fct_transactions": self.payment_facts,
+            "fct_campaigns": self.campaign_facts,
+            "fct_customer_value": self.profile,
+            "feat_customer_segmentation": self.segmentation_features,
+            "feat_fraud_behavior": self.fraud_features,
+            "feat_personalization": self.personalization_features,
+            "date_spine": segments.date_spine(self.spark),
+        }
 
     def kpi_summary(self) -> DataFrame:
         return metrics.kpi_summary(self.profile)

@@ -623,7 +623,7 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One failure count and status per data-quality rule; errors block publication."""
-    return _build(spark, data_dir).quality_report()
+    return CustomerBuild(spark, data_dir, stage_dir=scratch_path(spark, "quality")).quality_report()
 
 
 def dq_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,10 +44,10 @@ def test_quality_report_status(spark):
     assert rep == {"r1": (1, "error", True), "r2": (1, "warn", False), "r3": (0, "pass", False)}
 
 
-def test_quality_report_agrees_with_the_individual_checks(spark, sf001):
+def test_quality_report_agrees_with_the_individual_checks(spark, sf001, tmp_path):
     from clientele.plans.build import CustomerBuild
 
-    b = CustomerBuild(spark, sf001)
+    b = CustomerBuild(spark, sf001, stage_dir=str(tmp_path))
     report = {(r.rule, r.model): r for r in b.quality_report().collect()}
     nulls = {(r.table_name, r.column_name): r.null_rows for r in quality.required_field_nulls(b.raw_tables()).collect()}
     for (table, col), n in nulls.items():
@@ -66,12 +66,12 @@ def test_quality_report_agrees_with_the_individual_checks(spark, sf001):
     assert all(r.failures == 0 for (rule, _), r in report.items() if rule.startswith("bounds_"))
 
 
-def test_violating_rows_agree_with_the_report(spark):
+def test_violating_rows_agree_with_the_report(spark, tmp_path):
     import os
 
     from clientele.plans.build import CustomerBuild
 
-    b = CustomerBuild(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    b = CustomerBuild(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), stage_dir=str(tmp_path))
     report = {(r.rule, r.model): r.failures for r in b.quality_report().collect()}
     checked = 0
     for rule, model, _, rows in b.quality_checks():
@@ -79,3 +79,43 @@ def test_violating_rows_agree_with_the_report(spark):
             assert rows.count() == report[(rule, model)], (rule, model)
             checked += 1
     assert checked >= 30
+
+
+def test_planted_errors_in_every_table_show_up(spark):
+    """Two made-up rows per table: one without any value, one repeated and with labels nobody accepts."""
+    from pyspark.sql import functions as F
+
+    from clientele.operators import rules
+
+    for model, table in rules.RULES.items():
+        columns = sorted({*table.unique.split(), *table.required.split(), *table.labels.split(), "customer_id", "customer_sk"})
+        texts = ", ".join(f"{c} string" for c in columns)
+        rows = [tuple([None] * len(columns)), tuple(["0"] * len(columns)), tuple(["0"] * len(columns))]
+        got = {r.rule: r.failures for r in rules.table_report(spark.createDataFrame(rows, texts), model).collect()}
+        want = {f"unique_{c}": 1 for c in table.unique.split()} | {f"not_null_{c}": 1 for c in table.required.split()}
+        want |= {f"accepted_values_{c}": 2 for c in table.labels.split()}
+        assert got == want | ({"relationships_customer_id": 0} if table.known_customers else {}), model
+    orphan = spark.createDataFrame([tuple(["x"] * len(columns))], texts).withColumn("customer_sk", F.lit(None).cast("string"))
+    for column in rules.RULES["fct_orders"].required.split() + ["order_status", "channel"]:
+        if column not in orphan.columns:
+            orphan = orphan.withColumn(column, F.lit("x"))
+    assert {r.rule: r.failures for r in rules.table_report(orphan, "fct_orders").collect()}["relationships_customer_id"] == 1
+
+
+def test_a_planted_error_in_a_summary_is_reported(spark, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from clientele.plans.build import CustomerBuild
+
+    b = CustomerBuild(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), stage_dir=str(tmp_path))
+    summaries = ["order_measures", "payment_summary", "fraud_risk", "session_summary", "product_affinity"]
+    for name, df in {name: getattr(b, name) for name in summaries}.items():
+        nothing = spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema))
+        b.__dict__[name] = df.unionByName(nothing)
+    report = {(r.rule, r.model): r for r in b.quality_report().collect()}
+    models = ["int_customer_orders", "int_customer_transactions", "int_customer_fraud_signals", "int_session_features", "int_product_affinity"]
+    assert all(report["not_null_customer_id", model].failures == 1 for model in models)
+    assert all(report["not_null_customer_id", model].blocks_publication for model in models)
+    assert len(report) >= 265
