@@ -3,10 +3,8 @@
 Payment periods start at ``as_of`` minus N days exactly (not at midnight) and
 have no upper bound, so payments stamped after ``as_of`` still count.
 
-Distinct counts (cards, devices, countries, customers per device) use Spark's
-distinct aggregation, which first groups by (key, value) with map-side
-combining, so a shared device used by a third of all customers is spread over
-many tasks instead of one.
+Distinct counts first group by key and value with map-side combining, so a shared
+device used by a third of all customers is spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -48,12 +46,40 @@ def _since(as_of: datetime, days: int) -> Column:
     return ntz(as_of - timedelta(days=days))
 
 
+#: Distinct counts of a customer's recent payments: name, counted column and days.
+RECENT_DISTINCT = (
+    ("unique_cards_30d", "card_bin", 30),
+    ("unique_devices_30d", "device_id", 30),
+    ("unique_countries_30d", "geo_country", 30),
+    ("unique_countries_7d", "geo_country", 7),
+    ("unique_cities_7d", "geo_city_key", 7),
+)
+
+
+def recent_distinct_counts(txns: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Exact distinct counts of ``RECENT_DISTINCT`` for customers with payments in the last 30 days.
+
+    Only recent payments are looked at. Their values are stacked as (column,
+    value), each kept once per customer with its latest payment, and then counted.
+    """
+    columns = sorted({column for _, column, _ in RECENT_DISTINCT})
+    cells = F.explode(F.array(*(F.struct(F.lit(c).alias("kind"), F.col(c).alias("value")) for c in columns)))
+    recent = txns.where(F.col("transaction_date") >= _since(as_of, 30)).select("customer_id", "transaction_date", cells.alias("_cell"))
+    values = recent.where("_cell.value IS NOT NULL").groupBy("customer_id", "_cell.kind", "_cell.value")
+    latest = values.agg(F.max("transaction_date").alias("_latest"))
+    return latest.groupBy("customer_id").agg(
+        *(
+            F.count_if((F.col("kind") == column) & (F.col("_latest") >= _since(as_of, days))).alias(name)
+            for name, column, days in RECENT_DISTINCT
+        )
+    )
+
+
 def payment_summary(txns: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per-customer volumes, failure, chargeback and refund rates, night share,
     30-day distinct cards, devices and countries, and the preferred method.
     """
     in30 = F.coalesce(F.col("transaction_date") >= _since(as_of, 30), F.lit(False))
-    in7 = F.coalesce(F.col("transaction_date") >= _since(as_of, 7), F.lit(False))
     total = F.count(F.lit(1))
     agg = txns.groupBy("customer_id").agg(
         total.alias("total_transactions"),
@@ -68,17 +94,14 @@ def payment_summary(txns: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFra
         F.count_if("is_night_transaction").alias("night_txn_count"),
         F.count_if("is_international").alias("international_txn_count"),
         F.count_if(F.col("is_failed") & in30).alias("failed_txn_count_30d"),
-        F.count_distinct(F.when(in30, F.col("card_bin"))).alias("unique_cards_30d"),
-        F.count_distinct(F.when(in30, F.col("device_id"))).alias("unique_devices_30d"),
-        F.count_distinct(F.when(in30, F.col("geo_country"))).alias("unique_countries_30d"),
-        F.count_distinct(F.when(in7, F.col("geo_country"))).alias("unique_countries_7d"),
-        F.count_distinct(F.when(in7, F.col("geo_city_key"))).alias("unique_cities_7d"),
         F.max("transaction_date").alias("last_transaction_date"),
         mode_of("payment_method").alias("preferred_payment_method"),
     )
     n = F.col("total_transactions").cast("double")
-    return agg.select(
-        "*",
+    distinct = [name for name, _, _ in RECENT_DISTINCT]
+    return agg.join(recent_distinct_counts(txns, as_of), "customer_id", "left").select(
+        *agg.columns,
+        *(F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in distinct),
         (F.col("failed_txn_count") / n).alias("failed_txn_rate"),
         (F.col("chargeback_count") / n).alias("chargeback_rate"),
         (F.col("refund_count") / n).alias("refund_rate"),

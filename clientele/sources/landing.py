@@ -7,17 +7,17 @@ null, and each field is then cast to its declared type; a row with a field
 that fails its cast is rejected and counted, not loaded.
 
 A load appends to ``<raw_dir>/<table>.parquet`` and records the landing file
-path in ``_source_file``. Files whose path is already present in the table are
-skipped, so a rerun or a restart after a failure appends nothing twice: the
-append of one table is a single Spark job, which commits all of its files or
-none.
+path in ``_source_file``. A list of loaded files is read before any landing file
+is opened, so a rerun costs a folder listing. Nothing is appended twice, also
+after a failure: the append of one table is a single Spark job, which commits all
+of its files or none, and files are announced in the list before it.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -32,6 +32,10 @@ NULL_TOKENS = ["NULL", "null", "N/A", ""]
 FEED_FORMATS = {name: ("json" if name == "raw_clickstream" else "csv") for name in RAW_TABLES}
 
 
+#: What became of each landing file.
+FILE_OUTCOMES = "source_file string, status string, rows_loaded bigint, rows_rejected bigint, loaded_at timestamp_ntz"
+
+
 def _as_strings(schema: StructType) -> StructType:
     return StructType([StructField(f.name, StringType(), True) for f in schema])
 
@@ -42,7 +46,7 @@ def normalise_field(c: Column) -> Column:
     return F.when(t.isin(NULL_TOKENS), F.lit(None)).otherwise(t)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Comma-separated files with one header line, every field as a trimmed string."""
     return (
         spark.read.option("header", True)
@@ -53,7 +57,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_json(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """JSON files each holding one array of objects; the outer array becomes rows."""
     return spark.read.option("multiLine", True).schema(_as_strings(schema)).json(path)
 
@@ -84,6 +88,30 @@ def typed_feed(df: DataFrame, schema: StructType, loaded_at: datetime) -> DataFr
     )
 
 
+def unseen_files(spark: SparkSession, landing: str, listed: str, target: str) -> list[Row]:
+    """Landing files without an outcome in the list at ``listed``, by ``path`` and ``source_file``; none is opened.
+
+    A load that died may have stored rows of files that it had only announced. Only
+    then, or when a raw table has no list yet, the raw table is asked for its files.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)
+    files = files.select("path", F.col("_metadata.file_path").alias("source_file"))
+    known = path_exists(spark, listed)
+    if known:
+        outcomes = spark.read.schema(FILE_OUTCOMES).parquet(listed)
+        files = files.join(outcomes.where("status != 'STARTED'"), "source_file", "left_anti").checkpoint()
+        doubtful = files.join(outcomes, "source_file", "left_semi")
+    else:
+        doubtful = files
+    if path_exists(spark, target) and doubtful.limit(1).count():
+        stored = spark.read.parquet(target).groupBy(F.col("_source_file").alias("source_file"))
+        stored = stored.agg(F.count("*").alias("rows_loaded"), F.max("_loaded_at").alias("loaded_at"))
+        stored = stored.join(doubtful, "source_file", "left_semi").checkpoint()
+        append_table(stored.select("source_file", F.lit("LOADED").alias("status"), "rows_loaded", F.lit(None).cast("bigint").alias("rows_rejected"), "loaded_at"), listed)
+        files = files.join(stored, "source_file", "left_anti")
+    return files.collect()
+
+
 def load_feed(
     spark: SparkSession,
     name: str,
@@ -91,19 +119,33 @@ def load_feed(
     raw_dir: str,
     loaded_at: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Append the new landing files of one feed to its raw table; returns one count row."""
+    """Append the new landing files of one feed to its raw table; returns one count row.
+
+    ``<raw_dir>/loaded_files/<table>`` lists the outcome of every file, also of those
+    that hold no valid row.
+    """
     schema = feed_schema(name)
-    reader = read_json if FEED_FORMATS[name] == "json" else read_csv
-    feed = typed_feed(reader(spark, f"{landing_dir}/{name}", schema), schema, loaded_at)
-    target = table_path(raw_dir, name)
-    if path_exists(spark, target):
-        done = spark.read.parquet(target).select(F.col("_source_file").alias("_done")).distinct()
-        feed = feed.join(done, feed["_source_file"] == done["_done"], "left_anti")
-    feed = feed.checkpoint()
-    append_table(feed.where(~F.col("_rejected")).drop("_rejected"), target)
-    return feed.agg(
-        F.count_if(~F.col("_rejected")).alias("rows_loaded"),
-        F.count_if(F.col("_rejected")).alias("rows_rejected"),
+    target, listed = table_path(raw_dir, name), f"{raw_dir.rstrip('/')}/loaded_files/{name}"
+    new = unseen_files(spark, f"{landing_dir}/{name}", listed, target)
+    counts = F.count_if(~F.col("_rejected")).alias("rows_loaded"), F.count_if(F.col("_rejected")).alias("rows_rejected")
+    outcomes = spark.createDataFrame([(row.source_file, "STARTED", 0, 0, loaded_at) for row in new], FILE_OUTCOMES)
+    if new:
+        reader = read_json if FEED_FORMATS[name] == "json" else read_csv
+        feed = typed_feed(reader(spark, [row.path for row in new], schema), schema, loaded_at).checkpoint()
+        append_table(outcomes, listed)
+        append_table(feed.where(~F.col("_rejected")).drop("_rejected"), target)
+        found = feed.groupBy(F.col("_source_file").alias("source_file")).agg(*counts)
+        outcomes = (
+            outcomes.select("source_file", "loaded_at")
+            .join(found, "source_file", "left")
+            .na.fill(0)
+            .withColumn("status", F.when(F.col("rows_loaded") > 0, "LOADED").otherwise("NO VALID ROWS"))
+            .select(*outcomes.columns)
+            .checkpoint()
+        )
+        append_table(outcomes, listed)
+    return outcomes.agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows_loaded", "rows_rejected"))
     ).select(F.lit(name).alias("table_name"), "rows_loaded", "rows_rejected")
 
 

@@ -9,6 +9,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from clientele.sources import landing
 from clientele.sources.raw import RAW_TABLES, column_names
 
@@ -57,3 +59,45 @@ def test_load_types_tokens_rejections_and_rerun(spark):
     assert set(again.values()) == {0}
     audit = spark.read.parquet(f"{raw}/audit_log")
     assert audit.count() == 14 and audit.select("audit_id").distinct().count() == 14
+
+
+def test_a_rerun_opens_no_known_file(spark, tmp_path, monkeypatch):
+    """One file has valid rows, one only rejected ones, one none at all; a load dies after its append."""
+    cols = column_names("raw_orders")
+    folder, raw = tmp_path / "files" / "raw_orders", str(tmp_path / "raw")
+    folder.mkdir(parents=True)
+
+    def land(name, *rows):
+        lines = [",".join(cols), *(",".join(row.get(c, "") for c in cols) for row in rows)]
+        (folder / name).write_text("\n".join(lines) + "\n")
+
+    def load():
+        opened = []
+        read = landing.read_csv
+        with monkeypatch.context() as patch:
+            patch.setattr(landing, "read_csv", lambda spark, paths, schema: opened.extend(paths) or read(spark, paths, schema))
+            row = landing.load_feed(spark, "raw_orders", str(tmp_path / "files"), raw).first()
+        return (row.rows_loaded, row.rows_rejected), sorted(os.path.basename(path) for path in opened)
+
+    land("good.csv", {"order_id": "O1", "customer_id": "C1"})
+    land("bad one.csv", {"order_id": "O2", "order_date": "not a time"})
+    land("empty.csv")
+    assert load() == ((1, 1), ["bad one.csv", "empty.csv", "good.csv"])
+    assert load() == ((0, 0), [])
+    land("later.csv", {"order_id": "O3", "customer_id": "C1"})
+
+    appended = []
+    append = landing.append_table
+
+    def dies(df, path):
+        if len(appended) == 2:
+            raise RuntimeError("stopped")
+        appended.append(path)
+        append(df, path)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(landing, "append_table", dies)
+        with pytest.raises(RuntimeError, match="stopped"):
+            landing.load_feed(spark, "raw_orders", str(tmp_path / "files"), raw)
+    assert load() == ((0, 0), [])
+    assert sorted(r.order_id for r in spark.read.parquet(f"{raw}/raw_orders.parquet").collect()) == ["O1", "O3"]
