@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clientele.config import DEFAULT_AS_OF
 from clientele.functions.columns import ntz
+from clientele.operators.joins import look_up
 
 DIMENSION_COLUMNS = [
     "customer_sk",
@@ -60,13 +61,15 @@ def customer_dimension(customers: DataFrame) -> DataFrame:
     ).select(*DIMENSION_COLUMNS)
 
 
-def _with_customer_key(facts: DataFrame, dim: DataFrame) -> DataFrame:
-    return facts.join(dim.select("customer_id", "customer_sk"), "customer_id", "left")
+def _with_customer_key(facts: DataFrame, dim: DataFrame, heavy: DataFrame | None) -> DataFrame:
+    """Facts with the key of their customer; ``heavy`` names customers whose facts are too many for one task."""
+    keys = dim.select("customer_id", "customer_sk")
+    return facts.join(keys, "customer_id", "left") if heavy is None else look_up(facts, keys, "customer_id", heavy)
 
 
-def order_facts(orders: DataFrame, dim: DataFrame) -> DataFrame:
+def order_facts(orders: DataFrame, dim: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
     """Every clean order, cancelled and returned included; orphans keep a null customer key."""
-    return _with_customer_key(orders, dim).select(
+    return _with_customer_key(orders, dim, heavy).select(
         "order_id",
         surrogate_key("order_id").alias("order_sk"),
         "customer_id",
@@ -75,9 +78,9 @@ def order_facts(orders: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def payment_facts(txns: DataFrame, dim: DataFrame) -> DataFrame:
+def payment_facts(txns: DataFrame, dim: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
     """Every clean payment, all statuses, with transaction and customer surrogate keys."""
-    return _with_customer_key(txns, dim).select(
+    return _with_customer_key(txns, dim, heavy).select(
         "transaction_id",
         surrogate_key("transaction_id").alias("transaction_sk"),
         "customer_id",
@@ -86,9 +89,9 @@ def payment_facts(txns: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def campaign_facts(campaigns: DataFrame, dim: DataFrame) -> DataFrame:
+def campaign_facts(campaigns: DataFrame, dim: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
     """Every clean campaign response with response and customer surrogate keys."""
-    return _with_customer_key(campaigns, dim).select(
+    return _with_customer_key(campaigns, dim, heavy).select(
         "campaign_response_id",
         surrogate_key("campaign_response_id").alias("campaign_response_sk"),
         "customer_id",

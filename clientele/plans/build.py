@@ -28,11 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.config import Clock, clock_for
+from clientele.functions.columns import clean_id
 from clientele.operators import (
     affinity,
     campaigns,
     cleaning,
     features,
+    joins,
     marts,
     metrics,
     orders,
@@ -154,6 +156,10 @@ class CustomerBuild:
             "campaigns": self.campaigns,
         }
 
+    def heavy_customers(self, feed: str) -> DataFrame:
+        """Customers with a large share of a feed's rows; reads one column of it."""
+        return joins.heavy_keys(self.raw.table(feed).select(clean_id("customer_id").alias("customer_id")), "customer_id")
+
     # Dimension and facts
     @cached_property
     def dimension(self) -> DataFrame:
@@ -161,15 +167,15 @@ class CustomerBuild:
 
     @cached_property
     def order_facts(self) -> DataFrame:
-        return marts.order_facts(self.orders, self.dimension)
+        return marts.order_facts(self.orders, self.dimension, self.heavy_customers("raw_orders"))
 
     @cached_property
     def payment_facts(self) -> DataFrame:
-        return marts.payment_facts(self.transactions, self.dimension)
+        return marts.payment_facts(self.transactions, self.dimension, self.heavy_customers("raw_transactions"))
 
     @cached_property
     def campaign_facts(self) -> DataFrame:
-        return marts.campaign_facts(self.campaigns, self.dimension)
+        return marts.campaign_facts(self.campaigns, self.dimension, self.heavy_customers("raw_campaigns"))
 
     # Purchases and affinity
     @cached_property
