@@ -48,7 +48,8 @@ SEGMENTATION_RAW = [
     "acquisition_channel", "recency_days", "total_orders", "total_revenue", "avg_order_value",
     "orders_last_90d", "email_click_rate", "sessions_last_30d", "category_entropy",
     "cart_abandon_rate", "discount_ratio", "customer_value_score", "churn_risk_score",
-    "personalization_score", "risk_tier", "is_active",
+    "personalization_score", "risk_tier", "is_active", "revenue_last_90d", "email_open_rate", "top_category_1",
+    "preferred_channel", "time_of_day_preference", "fraud_signal_count",
 ]
 
 
@@ -89,6 +90,7 @@ def fraud_features(profile: DataFrame, signals: DataFrame, as_of: datetime = DEF
         "max_customers_per_device",
         "rapid_repeat_txn_count",
         "unique_countries_7d",
+        "unique_cities_7d",
     )
     j = profile.join(sig, "customer_id", "left")
     dev = F.coalesce(F.col("max_customers_per_device"), F.lit(1))
@@ -110,6 +112,9 @@ def fraud_features(profile: DataFrame, signals: DataFrame, as_of: datetime = DEF
         dev.cast("bigint").alias("max_customers_per_device"),
         rapid.cast("bigint").alias("rapid_repeat_txn_count"),
         F.coalesce(F.col("unique_countries_7d"), F.lit(0)).cast("bigint").alias("unique_countries_7d"),
+        F.coalesce(F.col("unique_cities_7d"), F.lit(0)).cast("bigint").alias("unique_cities_7d"),
+        "failed_txn_count_30d",
+        "international_txn_count",
         "fraud_signal_count",
         "risk_tier",
         "high_failure_rate_flag",
@@ -222,7 +227,10 @@ def personalization_features(
         "city",
         "state",
         "loyalty_tier",
+        "loyalty_tier_rank",
+        "tenure_days",
         "tenure_band",
+        "acquisition_channel",
         "is_active",
         "top_category_1",
         "top_category_2",
@@ -233,6 +241,7 @@ def personalization_features(
         F.coalesce(F.col("top_category_1_spend"), F.lit(0)).cast("decimal(38,2)").alias("top_category_1_spend"),
         F.coalesce(F.col("top_category_2_spend"), F.lit(0)).cast("decimal(38,2)").alias("top_category_2_spend"),
         "category_entropy",
+        "overall_discount_item_ratio",
         "avg_price_point",
         "most_browsed_category",
         "preferred_channel",
@@ -249,8 +258,13 @@ def personalization_features(
         "sessions_last_30d",
         "cart_abandon_rate",
         "cart_to_purchase_rate",
+        "avg_session_duration_seconds",
+        "avg_product_views_per_session",
+        "total_searches",
+        "total_campaigns_received",
         "total_orders",
         "orders_last_90d",
+        "revenue_last_90d",
         "avg_order_value",
         "discount_ratio",
         "recency_days",

@@ -176,6 +176,49 @@ PROFILE_ZERO_DEFAULTS = [
 ]
 
 
+def with_defaults(joined: DataFrame) -> DataFrame:
+    """Values of customers that a summary lacks: 0, false, the risk tier ``NORMAL``, a recency of 999."""
+    zero = set(PROFILE_ZERO_DEFAULTS)
+    flags = {
+        "high_risk_device_flag", "multiple_cards_flag", "geo_velocity_flag", "rapid_txn_flag",
+        "has_chargeback_flag", "high_failure_rate_flag", "high_night_activity_flag",
+    }
+    cols = []
+    for name in joined.columns:
+        if name in zero:
+            cols.append(_z(name, 0))
+        elif name in flags:
+            cols.append(_z(name, False))
+        elif name in ("recency_days", "days_since_last_session"):
+            cols.append(_z(name, 999))
+        elif name == "risk_tier":
+            cols.append(_z(name, "NORMAL"))
+        else:
+            cols.append(F.col(name))
+    return joined.select(*cols)
+
+
+PAYMENT_COLUMNS = (
+    "total_transactions", "total_txn_amount", "avg_txn_amount", "failed_txn_rate", "chargeback_rate", "chargeback_count",
+    "refund_count", "refund_rate", "failed_txn_count_30d", "unique_cards_30d", "unique_devices_30d", "unique_countries_30d",
+    "night_activity_ratio", "international_txn_count",
+)
+RISK_COLUMNS = (
+    "fraud_signal_count", "risk_tier", "high_risk_device_flag", "multiple_cards_flag", "geo_velocity_flag", "rapid_txn_flag",
+    "has_chargeback_flag", "high_failure_rate_flag", "high_night_activity_flag",
+)
+
+
+def payment_profile(dim: DataFrame, payment_summary: DataFrame, risk: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The payment and fraud columns of the profile alone, for jobs that need no other."""
+    joined = (
+        dim.select("customer_sk", "customer_id")
+        .join(payment_summary.select("customer_id", *PAYMENT_COLUMNS), "customer_id", "left")
+        .join(risk.select("customer_id", *RISK_COLUMNS), "customer_id", "left")
+    )
+    return with_defaults(joined).withColumn("refreshed_at", ntz(as_of))
+
+
 def customer_profile(
     dim: DataFrame,
     order_summary: DataFrame,
@@ -222,17 +265,11 @@ def customer_profile(
         "total_campaign_revenue", "preferred_campaign_type",
     )
     t = payment_summary.select(
-        "customer_id", "total_transactions", "total_txn_amount", "avg_txn_amount",
-        "failed_txn_rate", "chargeback_rate", "chargeback_count", "refund_count", "refund_rate",
-        "failed_txn_count_30d", "unique_cards_30d", "unique_devices_30d", "unique_countries_30d",
-        "night_activity_ratio", "international_txn_count",
+        "customer_id",
+        *PAYMENT_COLUMNS,
         F.col("preferred_payment_method").alias("preferred_payment_method_txn"),
     )
-    f = risk.select(
-        "customer_id", "fraud_signal_count", "risk_tier", "high_risk_device_flag",
-        "multiple_cards_flag", "geo_velocity_flag", "rapid_txn_flag", "has_chargeback_flag",
-        "high_failure_rate_flag", "high_night_activity_flag",
-    )
+    f = risk.select("customer_id", *RISK_COLUMNS)
     identity = dim.select(
         "customer_sk", "customer_id", "full_name", "email", "age_band", "gender", "region", "city",
         "state", "acquisition_channel", "loyalty_tier", "loyalty_tier_rank", "tenure_days",
@@ -247,27 +284,10 @@ def customer_profile(
         .join(t, "customer_id", "left")
         .join(f, "customer_id", "left")
     )
-    zero = set(PROFILE_ZERO_DEFAULTS)
-    flags = {
-        "high_risk_device_flag", "multiple_cards_flag", "geo_velocity_flag", "rapid_txn_flag",
-        "has_chargeback_flag", "high_failure_rate_flag", "high_night_activity_flag",
-    }
     # Purchased categories per customer are the rows of its affinity, so the
     # count is taken from the diversity summary instead of a second pass over lines.
     joined = joined.withColumn("distinct_categories_purchased", F.col("distinct_categories_browsed"))
-    cols = []
-    for name in joined.columns:
-        if name in zero:
-            cols.append(_z(name, 0))
-        elif name in flags:
-            cols.append(_z(name, False))
-        elif name in ("recency_days", "days_since_last_session"):
-            cols.append(_z(name, 999))
-        elif name == "risk_tier":
-            cols.append(_z(name, "NORMAL"))
-        else:
-            cols.append(F.col(name))
-    filled = joined.select(*cols)
+    filled = with_defaults(joined)
     return filled.select(
         "*",
         value_score().alias("customer_value_score"),

@@ -256,6 +256,10 @@ class CustomerBuild:
             self.as_of,
         ))
 
+    @cached_property
+    def payment_profile(self) -> DataFrame:
+        return marts.payment_profile(self.dimension, self.payment_summary, self.fraud_risk, self.as_of)
+
     @cached_property
     def segmentation_features(self) -> DataFrame:
         return self.staged(
@@ -265,7 +269,7 @@ class CustomerBuild:
     @cached_property
     def fraud_features(self) -> DataFrame:
         return self.staged(
-            "feat_fraud_behavior", features.fraud_features(self.profile, self.fraud_signals, self.as_of)
+            "feat_fraud_behavior", features.fraud_features(self.payment_profile, self.fraud_signals, self.as_of)
         )
 
     @cached_property

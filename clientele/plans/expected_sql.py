@@ -941,7 +941,39 @@ UNION ALL
 SELECT c.catalog_id, i.segment_id, 0 FROM (SELECT DISTINCT catalog_id FROM segment_catalog) c, range(6) i(segment_id)
 WHERE NOT EXISTS (SELECT 1 FROM segment_catalog s WHERE s.catalog_id IS NOT DISTINCT FROM c.catalog_id AND s.segment_id = i.segment_id)"""
 
+PURCHASE_COHORT_RETENTION_SQL = f"""
+WITH {STG_ORDERS_CTE},
+paid AS (
+    SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS m, net_revenue
+    FROM stg_orders WHERE NOT is_cancelled_or_returned AND order_date IS NOT NULL),
+cohorts AS (SELECT customer_id, min(m) AS cohort_month FROM paid GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS months_since_first, cohort_size,
+       count(DISTINCT customer_id) AS customers, count(DISTINCT customer_id) / cohort_size AS retention_rate,
+       count(*) AS orders, sum(net_revenue) AS revenue
+FROM paid JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY 1, 2, 3
+"""
+
+RFM_HEATMAP_SQL = f"""
+WITH {STG_ORDERS_CTE},
+buyers AS (
+    SELECT customer_id, CAST(max(order_date) AS DATE) AS recency, count(*) AS frequency, sum(net_revenue) AS spend
+    FROM stg_orders WHERE NOT is_cancelled_or_returned AND order_date IS NOT NULL GROUP BY 1),
+graded AS (
+    SELECT spend,
+           1 + 5 * (rank() OVER (ORDER BY recency) - 1) // count(*) OVER () AS r,
+           1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER () AS f,
+           1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS m
+    FROM buyers)
+SELECT CAST(r AS INTEGER) AS recency_score, CAST(f AS INTEGER) AS frequency_score, count(*) AS customers,
+       sum(spend) AS total_revenue, avg(m) AS avg_monetary_score
+FROM graded GROUP BY 1, 2
+"""
+
 ORACLES: dict[str, str] = {
+    "purchase_cohort_retention": PURCHASE_COHORT_RETENTION_SQL,
+    "rfm_heatmap": RFM_HEATMAP_SQL,
     "customer_history_current": CUSTOMER_HISTORY_CURRENT_SQL,
     "loyalty_tier_migration": LOYALTY_TIER_MIGRATION_SQL,
     "orders_with_customer_as_of": ORDERS_WITH_CUSTOMER_AS_OF_SQL,

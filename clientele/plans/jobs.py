@@ -14,8 +14,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.config import scratch_path
+from clientele.config import ensure_checkpoint_dir, scratch_path
 from clientele.operators import (
+    buyers,
     campaigns,
     cleaning,
     features,
@@ -442,7 +443,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation-forest anomaly score of each customer's scaled payment features."""
-    return ml.isolation_forest_scores(_staged(spark, data_dir, PROFILE | FEATURES).fraud_features, features.FRAUD_NORMS)
+    return ml.isolation_forest_scores(_staged(spark, data_dir, FEATURES).fraud_features, features.FRAUD_NORMS)
 
 
 def _refresh(spark: SparkSession, data_dir: str, name: str, make, active_only: bool = False) -> DataFrame:
@@ -479,6 +480,17 @@ def personalization_feature_refresh(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def purchase_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new buyers followed through later months: who buys again, and for how much."""
+    return buyers.cohort_retention(_summaries(spark, data_dir).orders)
+
+
+def rfm_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers counted by grade of recency and frequency, for the heatmap on the segmentation dashboard."""
+    ensure_checkpoint_dir(spark)
+    return buyers.rfm_grades(_summaries(spark, data_dir).orders)
+
+
 def activation_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily activation feed (recommended channel, offer, send window per customer), partitioned by date and channel."""
     b = _summaries(spark, data_dir)
