@@ -1,18 +1,23 @@
 """Exact Jaccard similarity join of word shingles, by partitions of their universe.
 
-Shingle hashes are cut into equal segments of the hash range. Two sets that
-differ in at most d shingles differ in at most d segments, so among any d + 1
-segments that one of them fills, at least one is the same in both. With
-similarity 3/4 a set of n shingles differs from a partner in at most n/3, hence
-each set is indexed by its first n/3 + 1 filled segments, and partners always
-meet. How many segments a band of sizes gets is chosen by cost: as few as
-possible, since fuller segments are rarer, but enough that every set of the
-band fills the number it needs.
-
-Sets that meet in a segment are a group. Its members are first compared with one
-of them, which joins most copies. Only in groups that still lie in different
-components are the others compared, in tiles, by sketches that show most pairs
-to be too far apart. What is left is compared exactly.
+Shingle hashes are cut into equal segments of the hash range. With similarity
+3/4 a set of n shingles differs from a partner in at most n/3, so it has to
+show segments that tolerate n/3 + 1 differences in all. A segment shown as it is
+counts for one: a partner without a difference there meets it. A segment shown
+with its one-deletion neighbourhood, that is also without each of its shingles,
+counts for two: a partner with a single difference there meets it as well.
+
+The allocation is by cost. A plain segment costs one index row, a neighbourhood
+as many as the segment has shingles, so a set shows plain segments first and
+neighbourhoods only where it fills too few segments. That reserve lets a band
+of sizes have few and full segments, which unrelated sets rarely share.
+
+Sets that meet in a segment are a group; groups with equal members count as one.
+All members are first compared with the one that shares most segments with
+others, as the original of a family of edited copies does, which joins most
+families. Only in groups that still lie in different components are the others
+compared, in tiles, by sketches that show most pairs to be too far apart. What is
+left is compared exactly.
 """
 
 from __future__ import annotations
@@ -32,7 +37,7 @@ from clientele.llm.hashing import mixed, shingle_sets
 SHINGLE = 5
 
 #: Mean shingles in a segment for the largest sets of a band, where a band has no set that needs more segments.
-FILL = 2.3
+FILL = 2.6
 
 #: Bits of a sketch that bounds from below how far two sets are apart: of all sets, and of the few that are read again.
 SKETCH = 2048
@@ -54,20 +59,37 @@ def segments(shingles: np.ndarray, band: int, level: int) -> np.ndarray:
     return ((shingles >> np.uint64(32)) * np.uint64(min(number, 1 << 31))) >> np.uint64(32)
 
 
+def filled(shingles: np.ndarray, band: int, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of the segments that the set fills, where each begins, and how many shingles it has."""
+    segment = segments(shingles, band, level)
+    first = np.concatenate([[0], np.flatnonzero(np.diff(segment)) + 1])
+    return segment[first], first, np.diff(first, append=len(shingles))
+
+
 def least_level(shingles: np.ndarray, band: int) -> int:
-    """The coarsest level at which the set fills a third of its size and one segment more."""
-    level = 0
-    while level < 31 and np.count_nonzero(np.diff(segments(shingles, band, level))) < len(shingles) // 3:
-        level += 1
-    return level
+    """The coarsest level at which segments and neighbourhoods tolerate a third of the set and one difference more."""
+    for level in range(31):
+        sizes = filled(shingles, band, level)[2]
+        if len(sizes) + np.count_nonzero(sizes > 1) > len(shingles) // 3:
+            return level
+    return 31
 
 
 def signatures(shingles: np.ndarray, band: int, level: int) -> np.ndarray:
-    """Hashes of the first filled segments with their content, as many as the set must show."""
-    segment = segments(shingles, band, level)
-    first = np.concatenate([[0], np.flatnonzero(np.diff(segment)) + 1])
-    content = np.add.reduceat(mixed(shingles), first)[: len(shingles) // 3 + 1]
-    return mixed(content + mixed(segment[first[: len(content)]] * np.uint64(64) + np.uint64(band)))
+    """Hashes of the segments that the set shows, then of the neighbourhoods that it needs besides."""
+    number, first, sizes = filled(shingles, band, level)
+    needed = len(shingles) // 3 + 1
+    each = mixed(shingles)
+    content = np.add.reduceat(each, first)
+    place = mixed(number * np.uint64(64) + np.uint64(band))
+    plain = mixed(content + place)[:needed]
+    widened = np.flatnonzero(sizes > 1)[: max(0, needed - len(first))]
+    if not len(widened):
+        return plain
+    owner = np.repeat(np.arange(len(first)), sizes)
+    left_out = np.flatnonzero(np.isin(owner, widened))
+    owner = owner[left_out]
+    return np.concatenate([plain, mixed(content[owner] - each[left_out] + place[owner])])
 
 
 def _long_lists(lists: list[np.ndarray]) -> pa.Array:
@@ -170,13 +192,23 @@ def _pairs_of_tiles(groups: DataFrame, sketches: DataFrame, percent: int) -> Dat
     return tiles.join(sketches, "set_key").repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a long, b long").distinct()
 
 
+def _different_groups(groups: DataFrame) -> DataFrame:
+    """One of all groups with the same members, with ``weight``: members times groups."""
+    members = F.count("*").alias("members"), F.bit_xor("set_key").alias("one"), F.bit_xor(F.xxhash64("set_key")).alias("other")
+    same = groups.groupBy("signature").agg(*members).groupBy("members", "one", "other")
+    kept = same.agg(F.min("signature").alias("signature"), (F.count("*") * F.col("members")).alias("weight"))
+    return groups.join(kept.select("signature", "weight"), "signature")
+
+
 def _pairs_with_hub(groups: DataFrame, percent: int) -> DataFrame:
-    """Possible pairs (a, b) of every member of a group with the one that has the smallest key."""
-    member = F.struct("set_key", "n_shingles", "component")
-    paired = groups.withColumn("_hub", F.min(member).over(Window.partitionBy("signature")))
+    """Possible pairs (a, b) of every member of a group with its hub, the one with the most company in all groups."""
+    central = groups.groupBy("set_key", "n_shingles").agg(F.sum("weight").alias("weight"))
+    ranked = groups.select("signature", "set_key").join(staged(central, "company"), "set_key")
+    hubs = ranked.groupBy("signature").agg(F.max(F.struct("weight", "set_key", "n_shingles")).alias("_hub"))
     sizes = F.col("n_shingles"), F.col("_hub.n_shingles")
     return (
-        paired.where(F.col("_hub.component") != F.col("component"))
+        groups.join(hubs, "signature")
+        .where(F.col("_hub.set_key") != F.col("set_key"))
         .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
         .select(
             F.least("_hub.set_key", "set_key").alias("a"), F.greatest("_hub.set_key", "set_key").alias("b"), (sizes[0] + sizes[1]).alias("sizes")
@@ -252,20 +284,21 @@ def linked_sets(groups: DataFrame, classes: DataFrame, store: ShingleStore, perc
     """Components of the sets that meet in ``groups`` (signature, set_key, n_shingles); None without a link."""
     sketches = classes.select("set_key", "sketch")
     one, other = sketches.toDF("a", "_one"), sketches.toDF("b", "_other")
-    hubs = _pairs_with_hub(groups.withColumn("component", F.col("set_key")), percent).join(one, "a").join(other, "b")
+    groups = staged(_different_groups(groups), "groups")
+    hubs = _pairs_with_hub(groups, percent).join(one, "a").join(other, "b")
     hubs = staged(hubs.where((100 + percent) * _bits_apart("_one", "_other") <= (100 - percent) * F.col("sizes")).select("a", "b"), "pairs")
     links = staged(_similar(hubs, store, percent), "links")
     components = None if links.isEmpty() else connected_components(links).withColumnRenamed("id", "set_key")
 
-    # The hub has met all of its group. Where the others still lie in several components, they are compared too.
-    group = Window.partitionBy("signature")
-    groups = groups.withColumn("_hub", F.min("set_key").over(group)).where("set_key != _hub").drop("_hub")
+    # Where the members of a group still lie in several components, they are compared with each other too.
+    rest = groups.drop("weight")
     if components is None:
-        rest = groups.withColumn("component", F.col("set_key"))
+        rest = rest.withColumn("component", F.col("set_key"))
     else:
-        rest = groups.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    rest = rest.withColumn("_low", F.min("component").over(group)).withColumn("_high", F.max("component").over(group))
-    rest = rest.where("_low != _high").drop("_low", "_high")
+        rest = rest.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    rest = staged(rest, "placed")
+    apart = rest.groupBy("signature").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low != _high")
+    rest = rest.join(apart.select("signature"), "signature", "left_semi")
     pairs = _pairs_of_tiles(rest, sketches, percent).join(hubs, ["a", "b"], "left_anti")
     found = staged(_similar(staged(pairs, "pairs"), store, percent), "links")
     if found.isEmpty():
@@ -296,12 +329,19 @@ def near_duplicates(
     needed = summary.select(F.explode("levels").alias("l")).groupBy("l.band").agg(F.max("l.level").alias("level"))
     levels = {r.band: r.level for r in needed.collect()}  # one row per octave of set sizes
 
-    def sign(texts: list[str | None]) -> list[pa.Array]:
-        sets = shingle_sets(texts, run)
-        rows = [np.concatenate([signatures(s, b, levels[b]) for b in bands(len(s))]) if len(s) else s for s in sets]
-        return [pa.array([set_key(s) for s in sets], type=pa.int64()), _long_lists(rows)]
+    seen: set[int | None] = set()  # each task starts with an empty one
 
-    # Copies of a text meet as one, for their keys are equal.
+    def sign(texts: list[str | None]) -> list[pa.Array]:
+        sets, keys, rows = shingle_sets(texts, run), [], []
+        for s in sets:
+            key = set_key(s)
+            new = len(s) and key not in seen
+            seen.add(key)
+            keys.append(key)
+            rows.append(np.concatenate([signatures(s, b, levels[b]) for b in bands(len(s))]) if new else s[:0])
+        return [pa.array(keys, type=pa.int64()), _long_lists(rows)]
+
+    # Copies of a text meet as one, for their keys are equal; a task signs only the first of them.
     index = append_columns(narrow, "text", keyed("signatures"), sign, []).select("set_key", F.explode("signatures").alias("signature"))
     group = Window.partitionBy("signature")
     meeting = index.withColumn("_low", F.min("set_key").over(group)).withColumn("_high", F.max("set_key").over(group))

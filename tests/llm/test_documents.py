@@ -171,6 +171,38 @@ def test_similar_sets_always_share_a_signature():
             assert len(np.intersect1d(*both)), (size, cut)
 
 
+def test_crowded_sets_meet_through_neighbourhoods():
+    rng = np.random.default_rng(8)
+    widened = 0
+    for size in [3, 4, 7, 20, 90]:
+        for _ in range(60):
+            # Most shingles lie in a narrow part of the hash range, so few segments are filled.
+            spread = np.where(rng.random(size) < 0.6, 2**58, 2**63)
+            one = np.unique((rng.random(size) * spread).astype(np.uint64))
+            changed = max(0, len(one) // 8)
+            other = np.unique(np.concatenate([one[changed:], (rng.random(changed) * 2**63).astype(np.uint64)]))
+            if 4 * len(np.intersect1d(one, other)) < 3 * len(np.union1d(one, other)):
+                continue
+            shared = set(near_duplicates.bands(len(one))) & set(near_duplicates.bands(len(other)))
+            levels = {b: max(near_duplicates.least_level(s, b) for s in (one, other)) for b in shared}
+            both = [np.concatenate([near_duplicates.signatures(s, b, levels[b]) for b in shared]) for s in (one, other)]
+            assert len(np.intersect1d(*both))
+            widened += len(both[0]) > len(shared) * (len(one) // 3 + 1)
+    assert widened > 20
+
+
+def test_edited_copies_join_through_their_original(spark):
+    rng = random.Random(12)
+    original = [f"w{rng.randint(0, 9999)}" for _ in range(300)]
+    copies = [[*original] for _ in range(60)]
+    for copy in copies:
+        for at in rng.sample(range(300), 7):  # two copies share less than three quarters, a copy and the original more
+            copy[at] = f"x{rng.random()}"
+    texts = [" ".join(words) for words in [*copies, original]]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0}
+
+
 def test_near_duplicate_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(20, 16))
