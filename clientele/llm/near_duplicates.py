@@ -39,8 +39,7 @@ SHINGLE = 5
 #: Mean shingles in a segment for the largest sets of a band, where a band has no set that needs more segments.
 FILL = 2.6
 
-#: Bits of a sketch that bounds from below how far two sets are apart: of all sets, and of the few that are read again.
-SKETCH = 2048
+#: Bits of the sketch that bounds from below how far two sets are apart, for sets that are read again.
 FINE_SKETCH = 16384
 
 #: Members on each side of a tile in which a large group is compared.
@@ -126,28 +125,55 @@ def shingle_summary(docs: DataFrame, text: str, carry: list[str], run: int = SHI
     return append_columns(docs, text, added, compute, carry)
 
 
-def parity_sketch(shingles: np.ndarray, bits: int = SKETCH) -> np.ndarray:
-    """For each of ``bits`` buckets of shingles, one bit: whether their number is odd."""
+def parity_sketch(shingles: np.ndarray, bits: int | None = None) -> np.ndarray:
+    """For each of ``bits`` buckets of shingles, one bit: whether their number is odd.
+
+    By default there are four to eight bits per shingle, so large sets don't fill their sketches. The longest
+    sketches have 65,536 bits, which keeps a tile small; they rule out fewer pairs of still larger sets.
+    """
+    bits = bits or min(65536, max(256, 4 << len(shingles).bit_length()))
     counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(bool)).view(np.uint64)
 
 
-def _possible_pairs(keys: np.ndarray, sizes: np.ndarray, components: np.ndarray, second: np.ndarray, sketches: np.ndarray, percent: int) -> tuple:
+def _halved(sketches: np.ndarray) -> np.ndarray:
+    """The sketches that the same sets have with half as many bits."""
+    half = sketches.shape[-1] // 2
+    return sketches[..., :half] ^ sketches[..., half:]
+
+
+def _possible_pairs(
+    keys: np.ndarray, sizes: np.ndarray, components: np.ndarray, second: np.ndarray, widths: np.ndarray, words: np.ndarray, percent: int
+) -> tuple:
     """Pairs of a tile in different components that can still be similar.
 
     Sets differ at least in as many shingles as their sketches differ in bits.
+    ``words`` holds all sketches, one after the other, and ``widths`` their
+    lengths. Sets of similar size have sketches of one length or its double.
     """
-    left, right = (np.flatnonzero(~second), np.flatnonzero(second)) if second.any() else (np.arange(len(keys)),) * 2
-    out = []
-    for i in left:
-        others = right[(components[right] != components[i]) & (keys[right] != keys[i])]
-        if not second.any():
-            others = others[others > i]
-        apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        # With s shared and d apart: s + s + d = both sizes, and s >= percent of s + d.
-        others = others[(100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[i])]
-        out.append(np.stack([np.full(len(others), i), others]))
-    i, j = np.concatenate(out, axis=1) if out else np.zeros((2, 0), dtype=np.int64)
+    one_block = not second.any()
+    starts = np.cumsum(widths) - widths
+    rows = {int(w): np.flatnonzero((widths == w) & (second | one_block)) for w in np.unique(widths)}
+    sketches = {w: words[starts[at][:, None] + np.arange(w)] for w, at in rows.items()}
+    out = [np.zeros((2, 0), dtype=np.int64)]
+    for i in np.flatnonzero(~second):
+        width = int(widths[i])
+        own = words[starts[i] : starts[i] + width]
+        for w in (width // 2, width, 2 * width):
+            if w not in rows:
+                continue
+            others = rows[w]
+            fits = (components[others] != components[i]) & (keys[others] != keys[i])
+            fits &= 100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])
+            if one_block:
+                fits &= others > i
+            theirs, others = sketches[w][fits], others[fits]
+            differing = (_halved(theirs) if w > width else theirs) ^ (_halved(own) if w < width else own)
+            apart = np.bitwise_count(differing).sum(axis=1, dtype=np.int64)
+            # With s shared and d apart: s + s + d = both sizes, and s >= percent of s + d.
+            others = others[(100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[i])]
+            out.append(np.stack([np.full(len(others), i), others]))
+    i, j = np.concatenate(out, axis=1)
     return np.minimum(keys[i], keys[j]), np.maximum(keys[i], keys[j])
 
 
@@ -169,9 +195,10 @@ def _pairs_of_tiles(groups: DataFrame, sketches: DataFrame, percent: int) -> Dat
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(table: pa.Table, start: int, end: int) -> tuple:
             part = table.slice(start, end - start)
-            sketches = part["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(end - start, -1)
+            sketches = part["sketch"].combine_chunks()
             columns = (part[c].to_numpy() for c in ("set_key", "n_shingles", "component", "second"))
-            return _possible_pairs(*columns, sketches, percent)
+            widths = sketches.value_lengths().to_numpy().astype(np.int64)
+            return _possible_pairs(*columns, widths, sketches.flatten().to_numpy().view(np.uint64), percent)
 
         def batch_of(found: list[tuple]) -> pa.RecordBatch:
             a, b = np.unique(np.concatenate([np.stack(f) for f in found] or [np.zeros((2, 0), np.int64)], axis=1), axis=1)
@@ -262,7 +289,14 @@ def keyed(name: str) -> T.StructType:
 
 
 def _bits_apart(one: str, other: str) -> Column:
-    differing = F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    """Bits in which two sketches differ; one that is twice as long is halved first."""
+
+    def as_short(sketch: str, than: str) -> Column:
+        half = F.floor(F.size(sketch) / 2).cast("int")
+        halved = F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) > F.size(than), halved).otherwise(F.col(sketch))
+
+    differing = F.zip_with(as_short(one, other), as_short(other, one), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     return F.aggregate(differing, F.lit(0), lambda total, n: total + n)
 
 

@@ -191,6 +191,23 @@ def test_crowded_sets_meet_through_neighbourhoods():
     assert widened > 20
 
 
+def test_sketches_never_rule_out_a_similar_pair():
+    rng = np.random.default_rng(10)
+    sets = []
+    for size in [1, 2, 30, 63, 64, 70, 500, 511, 513, 640, 4000]:
+        whole = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        sets += [whole, whole[size // 5 :], whole[: size - size // 9], np.unique(np.append(whole[size // 10 :], whole[:1] + np.uint64(1)))]
+    sketches = [near_duplicates.parity_sketch(s) for s in sets]
+    keys, widths = np.arange(len(sets)), np.array([len(s) for s in sketches])
+    sizes = np.array([len(s) for s in sets])
+    want = {(a, b) for a in keys for b in keys if a < b and 4 * len(np.intersect1d(sets[a], sets[b])) >= 3 * len(np.union1d(sets[a], sets[b]))}
+    for second in (np.zeros(len(sets), bool), keys % 2 == 1):
+        a, b = near_duplicates._possible_pairs(keys, sizes, keys, second, widths, np.concatenate(sketches), 75)
+        found = set(zip(a.tolist(), b.tolist(), strict=True))
+        assert {p for p in want if not second.any() or second[p[0]] != second[p[1]]} <= found
+        assert len(found) < 2 * len(want)
+
+
 def test_edited_copies_join_through_their_original(spark):
     rng = random.Random(12)
     original = [f"w{rng.randint(0, 9999)}" for _ in range(300)]
