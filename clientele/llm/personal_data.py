@@ -11,6 +11,7 @@ reported as a span of the original text.
 from __future__ import annotations
 
 import re
+import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterable
 
@@ -35,6 +36,9 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 LOOK_ALIKES = dict(zip("аеорсхуіјѕһԁАВЕКМНОРСТХІЈЅοαρνΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcxyijshdABEKMHOPCTXIJSoapvABEZHIKMNOPTYX", strict=True))
 LOOK_ALIKES |= {chr(0xFEE0 + c): chr(c) for c in range(0x21, 0x7F)}  # full-width forms
 LOOK_ALIKES |= {"。": ".", "․": ".", "﹒": ".", "﹫": "@", "‐": "-", "‑": "-", "–": "-", " ": " "}
+MATHEMATICAL = {chr(c): unicodedata.normalize("NFKC", chr(c)) for c in range(0x1D400, 0x1D800)}  # letters and digits such as bold ones
+LOOK_ALIKES |= {sign: plain for sign, plain in MATHEMATICAL.items() if plain.isascii()}
+LOOK_ALIKES |= {chr(c): str(unicodedata.decimal(chr(c))) for c in range(0x80, 0x20000) if chr(c).isdecimal()}  # digits of all scripts
 STANDS_FOR = str.maketrans(LOOK_ALIKES)
 INVISIBLE = "­​‌‍⁠﻿"
 UNUSUAL = re.compile(f"[{re.escape(''.join(LOOK_ALIKES))}{INVISIBLE}]")
@@ -46,9 +50,9 @@ _GAP = r"[ \t]{0,3}"
 _BEGINNING = rf"(?:(?=[ \t\[({{<&{INVISIBLE}])(?={_GAP}[\[({{<&{INVISIBLE}ad])|\b(?=[zotfsenp]))"
 DISGUISE = re.compile(
     rf"""{_BEGINNING}(?:(?P<at> {_GAP}(?:\[{_GAP}(?:at|@){_GAP}\]|\({_GAP}(?:at|@){_GAP}\)|\{{{_GAP}(?:at|@){_GAP}\}}|<{_GAP}at{_GAP}>){_GAP}
-        | &\#64; | [ \t]{{1,3}}at[ \t]{{1,3}}(?=[a-z0-9-]{{1,63}}{_GAP}[ \t(\[{{]{_GAP}dot\b))
+        | &(?:\#64|commat); | [ \t]{{1,3}}at[ \t]{{1,3}}(?=[a-z0-9-]{{1,63}}{_GAP}[ \t(\[{{]{_GAP}dot\b))
     |(?P<dot> {_GAP}(?:\[{_GAP}(?:dot|\.){_GAP}\]|\({_GAP}(?:dot|\.){_GAP}\)|\{{{_GAP}(?:dot|\.){_GAP}\}}){_GAP}
-        | &\#46; | [ \t]{{1,3}}dot[ \t]{{1,3}})
+        | &(?:\#46|period); | [ \t]{{1,3}}dot[ \t]{{1,3}})
     |(?P<plus>\bplus[ \t]{{1,3}}(?=[0-9]|{_DIGIT}))
     |(?P<digit>\b{_DIGIT}(?:[ \t-]{{1,3}}(?={_DIGIT}))?)
     |(?P<gone>[{INVISIBLE}]+))""",

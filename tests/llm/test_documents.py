@@ -116,6 +116,9 @@ DISGUISED = {
     "jоhn@exаmple.com": "jоhn@exаmple.com",
     "call plus one five five five one two three four five six seven ok": "plus one five five five one two three four five six seven",
     "pay ４１１１ 1111 1111 1111": "４１１１ 1111 1111 1111",
+    "pay ٤١١١ ١١١١ ١١١١ ١١١١ now": "٤١١١ ١١١١ ١١١١ ١١١١",
+    "mail 𝐛𝐨𝐛@𝐱𝐲.𝐜𝐨𝐦 now": "𝐛𝐨𝐛@𝐱𝐲.𝐜𝐨𝐦",
+    "mail bob&commat;x&period;com now": "bob&commat;x&period;com",
 }
 
 
