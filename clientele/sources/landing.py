@@ -19,7 +19,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from clientele.config import DEFAULT_AS_OF
 from clientele.functions.columns import ntz
@@ -58,8 +58,16 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) ->
 
 
 def read_json(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
-    """JSON files each holding one array of objects; the outer array becomes rows."""
-    return spark.read.option("multiLine", True).schema(_as_strings(schema)).json(path)
+    """JSON files each holding one array of objects; the outer array becomes rows.
+
+    A task holds a whole file at once, so a feed should land in files of some
+    100 MB at most. They are parsed from memory: Spark's file reader goes back to
+    the file for each number that becomes a string. A file that isn't valid JSON
+    gives one row of nulls.
+    """
+    rows = F.from_json("value", ArrayType(_as_strings(schema)))
+    invalid = F.array(F.lit(None).cast(_as_strings(schema)))
+    return spark.read.option("wholetext", True).text(path).select(F.inline(F.coalesce(rows, invalid)))
 
 
 def with_load_metadata(df: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
