@@ -279,6 +279,22 @@ def test_model_beats_word_frequencies_on_held_out_documents(spark, data_root):
     assert base < score < 0
 
 
+def test_word_model_learns_from_every_word(spark):
+    frequent = [(f"a{i}".encode(), 0, 3) for i in range(21_000)]
+    rare = [(f"λόγος{i}".encode(), 1, 1) for i in range(3_000)]
+    vocabulary = spark.createDataFrame(frequent + rare, "token binary, group int, count long")
+    model = scoring.train_word_model(vocabulary)
+    counts = np.zeros(256)
+    for token, _, count in frequent + rare:
+        np.add.at(counts, list(token + b" "), count)
+    assert (model.code.lengths == scoring.byte_code(counts).lengths).all()
+    left, right = np.zeros((2, int(scoring.TABLE_STARTS[-1])), np.float32)
+    _, count, turns, _ = scoring.kinds_of_decisions(vocabulary, model.code, left, right)
+    assert count.sum() == counts @ model.code.lengths and 0 < turns.sum() < count.sum()
+    again = scoring.train_word_model(vocabulary.repartition(5))
+    assert np.allclose(model.weights, again.weights, atol=1e-3) and np.allclose(model.refined, again.refined, atol=1e-3)
+
+
 def test_base_score_counts_every_token(docs):
     got = {r.doc_id: r for r in scoring.score_texts(docs, F.lit(True)).collect()}
     counts = Counter(t for r in docs.collect() for t in scoring.tokens(r.text))
