@@ -37,6 +37,18 @@ BUILT_FROM: dict[str, tuple[str, ...]] = {
     ),
 }
 
+#: Published tables that a build stores as soon as it has computed them, and where. They aren't written again.
+STORED_BY_BUILD: dict[str, str] = {
+    "clean_customers": "stg_customers",
+    "clean_orders": "stg_orders",
+    "clean_order_items": "stg_order_items",
+    "clean_products": "stg_products",
+    "clean_transactions": "stg_transactions",
+    "clean_clickstream": "stg_events",
+    "clean_campaigns": "stg_campaigns",
+    "customer_profile": "fct_customer_value",
+}
+
 
 class Publications:
     """The version of each table that readers see, by the path where a build wrote it."""
@@ -130,9 +142,10 @@ def publish_build(
         "campaign_facts": b.campaign_facts,
         "customer_profile": b.profile,
     }
-    built = {name: f"{build_dir}/tables/{name}" for name in tables}
+    built = {name: f"{build_dir}/{STORED_BY_BUILD.get(name, f'tables/{name}')}" for name in tables}
     for name, df in tables.items():
-        df.write.parquet(built[name])
+        if name not in STORED_BY_BUILD:
+            df.write.parquet(built[name])
     failures = blocking_failures(b) if tested else dict.fromkeys(BUILT_FROM, 0)
     blocked = blocked_tables(failures)
     publications = Publications(spark, root)

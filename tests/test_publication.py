@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from clientele.plans.publication import BUILT_FROM, Publications, blocked_tables, publish_build
+from clientele.sources.tables import list_children
 
 
 def test_a_broken_rule_blocks_what_is_built_from_it():
@@ -18,6 +19,10 @@ def test_blocked_tables_stay_as_they_were(spark, odd, tmp_path):
     publications = Publications(spark, root)
     first = publications.paths()
     assert set(first) == set(BUILT_FROM)
+    build = f"{root}/builds/{list_children(spark, f'{root}/builds')[0]}"
+    assert set(list_children(spark, f"{build}/tables")) == {
+        "customer_dimension", "order_facts", "payment_facts", "campaign_facts"
+    }  # all others are published from where the build stored them, not copied
 
     report = {r.table_name: r for r in publish_build(spark, odd, root).collect()}
     second = publications.paths()
