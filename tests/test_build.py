@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
-from clientele.plans.build import daily_build
+import pytest
+
+from clientele.plans.build import CustomerBuild, daily_build
 from clientele.sources.tables import VersionedTable
 from tests.compare import assert_same_rows
 
@@ -32,3 +34,17 @@ def test_daily_build_is_repeatable(spark, data_root):
     assert audit.count() == 14 and audit.select("audit_id").distinct().count() == 14
     history = VersionedTable(spark, f"{out}/customer_history").read()
     assert history.where("valid_to IS NULL").groupBy("customer_id").count().where("count > 1").count() == 0
+
+
+def test_quality_report_reads_the_written_tables(spark, data_root, tmp_path, monkeypatch):
+    read = {}
+
+    def reached(build):
+        tables = build.checked_tables()
+        read.update({n: tables[n].inputFiles() for n in ("dim_customers", "fct_orders", "fct_transactions", "fct_campaigns")})
+        raise InterruptedError
+
+    monkeypatch.setattr(CustomerBuild, "quality_report", reached)
+    with pytest.raises(InterruptedError):
+        daily_build(spark, f"{data_root}/sf0.001", str(tmp_path / "build"))
+    assert all(files and all(f"/build/{name}/" in f for f in files) for name, files in read.items())
