@@ -34,3 +34,13 @@ def test_passages_without_spaces_are_removed(spark):
     assert kept[0] == texts[0]
     assert kept[1].startswith(texts[1][:50]) and kept[1].endswith(texts[1][-31:])
     assert len(kept[1]) < 81 + 30
+
+
+def test_texts_searched_together_have_the_spans_of_each_alone():
+    rng = random.Random(5)
+    texts = [prose(rng, rng.randrange(120), rng.choice([0, 0.1])) for _ in range(40)] + ["", " \n", "一二三。" * 20, "Σ İ\x85" * 30]
+    *found, begins = repeated_passages.all_spans(texts)
+    for i, text in enumerate(texts):
+        alone = repeated_passages.spans(text)
+        assert [f[begins[i] : begins[i + 1]].tolist() for f in found] == [f.tolist() for f in alone]
+    assert [repeated_passages.sentences(text) for text in texts] == repeated_passages.all_sentences(texts)
