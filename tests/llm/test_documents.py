@@ -8,10 +8,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clientele.llm import (
+    batches,
     embeddings,
     fingerprints,
     language,
@@ -211,6 +213,13 @@ def test_sketches_never_rule_out_a_similar_pair():
         assert len(found) < 2 * len(want)
 
 
+def test_texts_are_handed_over_a_megabyte_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"text": ["word " * 400] * 4000})
+    parts = list(batches.slices(batch, 0))
+    assert sum(p.num_rows for p in parts) == 4000
+    assert max(sum(map(len, p["text"].to_pylist())) for p in parts) <= 1.01 * 2**20
+
+
 def test_edited_copies_join_through_their_original(spark):
     rng = random.Random(12)
     original = [f"w{rng.randint(0, 9999)}" for _ in range(300)]
