@@ -213,6 +213,14 @@ def test_sketches_never_rule_out_a_similar_pair():
         assert len(found) < 2 * len(want)
 
 
+def test_index_rows_and_sketches_are_short():
+    shingles = np.unique(np.random.default_rng(5).integers(0, 2**63, 600, dtype=np.uint64))
+    band = near_duplicates.bands(len(shingles))[0]
+    shown = near_duplicates.signatures(shingles, band, near_duplicates.least_level(shingles, band))
+    assert not (shown & np.uint64(0xFFFF)).any() and len(np.unique(shown)) == len(shown)
+    assert near_duplicates.parity_sketch(shingles).nbytes * 8 <= 4 * len(shingles)
+
+
 def test_texts_are_handed_over_a_megabyte_at_a_time():
     batch = pa.RecordBatch.from_pydict({"text": ["word " * 400] * 4000})
     parts = list(batches.slices(batch, 0))
